@@ -16,22 +16,26 @@ def utf16_length(c: Column) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
-def order_rules(cost_type: str = "int") -> dict[str, Column]:
+def order_rules(fields: dict[str, Column] | None = None) -> dict[str, Column]:
     """The five rules an order must pass to be stored, in reporting order.
 
-    A null field breaks its rule, which is what a defaulted field does too.
+    ``fields`` maps field names to the columns to check (default: the
+    columns of the same name). A null field breaks its rule, as does a
+    defaulted one.
     """
-    cost = F.col("cost").cast(cost_type)
+    f = {c: F.col(c) for c in ("model_number", "cost", "email", "shipping_address", "mobile_number")}
+    f.update(fields or {})
     return {
-        "model_number_present": F.col("model_number") != F.lit(""),
-        "shipping_address_present": F.col("shipping_address") != F.lit(""),
-        "email_present": F.col("email") != F.lit(""),
-        "cost_in_range": (cost > F.lit(0)) & (cost < F.lit(8000)),
-        "mobile_number_length": utf16_length(F.col("mobile_number")) == F.lit(10),
+        "model_number_present": f["model_number"] != F.lit(""),
+        "shipping_address_present": f["shipping_address"] != F.lit(""),
+        "email_present": f["email"] != F.lit(""),
+        "cost_in_range": (f["cost"] > F.lit(0)) & (f["cost"] < F.lit(8000)),
+        "mobile_number_length": utf16_length(f["mobile_number"]) == F.lit(10),
     }
 
 
-RULE_NAMES = tuple(order_rules())
+# Rule names in reporting order.
+RULE_NAMES = ("model_number_present", "shipping_address_present", "email_present", "cost_in_range", "mobile_number_length")
 
 
 def violations(rules: dict[str, Column] | None = None) -> Column:

@@ -18,8 +18,14 @@ DECODED_TYPE = (
     "mobile_number:string,error:string>"
 )
 
-decode_payload = F.pandas_udf(wire_decode.decode_payloads, returnType=DECODED_TYPE)
-decode_payload.__doc__ = "Decode protobuf payloads into the five order fields and an error text."
+_decoder = []
+
+
+def decode_payload(payload: Column) -> Column:
+    """Decode protobuf payloads into the five order fields and an error text (Arrow-batched UDF)."""
+    if not _decoder:
+        _decoder.append(F.pandas_udf(wire_decode.decode_payloads, returnType=DECODED_TYPE))
+    return _decoder[0](payload)
 
 
 def varint_hex(v: Column) -> Column:
@@ -27,7 +33,8 @@ def varint_hex(v: Column) -> Column:
     pieces = []
     for i in range(10):
         rest = F.shiftrightunsigned(v, 7 * i)
-        more = F.shiftrightunsigned(v, 7 * (i + 1)) != 0
+        # the JVM masks shift distances to 6 bits, so the 10th byte must not test a 70-bit shift
+        more = F.lit(False) if i == 9 else F.shiftrightunsigned(v, 7 * (i + 1)) != 0
         byte = rest.bitwiseAND(0x7F).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         piece = F.lpad(F.hex(byte), 2, "0")
         pieces.append(piece if i == 0 else F.when(rest != 0, piece).otherwise(F.lit("")))

@@ -1,0 +1,118 @@
+"""Sinks of the ingest job: the SQL order table, dead-letter documents and the windowed CSV export."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderflow.schema import CSV_FIELDS, CSV_HEADER_LABELS, FAILURE_ID_ATTRIBUTE, FAILURE_TIME_ATTRIBUTE
+
+
+def with_retries(action: Callable[[], None], attempts: int = 3, backoff_seconds: float = 1.0) -> None:
+    """Run a write action again after a failure; writes here are whole jobs, so a rerun is safe."""
+    for attempt in range(1, attempts + 1):
+        try:
+            action()
+            return
+        except Exception:
+            if attempt == attempts:
+                raise
+            time.sleep(backoff_seconds * attempt)
+
+
+class OrderTable:
+    """The SQL order table: append-only, no key, at-least-once like a plain INSERT.
+
+    ``location`` is a parquet folder, or a JDBC URL (``jdbc:...``) with
+    ``table`` naming the quoted table, e.g. ``'"OrderDetails"'``.
+    """
+
+    def __init__(self, location: str, table: str = '"OrderDetails"', properties: dict | None = None,
+                 batch_size: int = 1000, write_partitions: int | None = None):
+        self.location = location
+        self.table = table
+        self.properties = dict(properties or {})
+        self.batch_size = batch_size
+        self.write_partitions = write_partitions
+
+    @property
+    def is_jdbc(self) -> bool:
+        return self.location.startswith("jdbc:")
+
+    def append(self, rows: DataFrame) -> None:
+        if self.is_jdbc:
+            props = {"batchsize": str(self.batch_size), **self.properties}
+            if self.write_partitions:
+                props["numPartitions"] = str(self.write_partitions)
+            with_retries(lambda: rows.write.jdbc(self.location, self.table, mode="append", properties=props))
+        else:
+            with_retries(lambda: rows.write.mode("append").parquet(self.location))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Rewrite the whole table (used by the dedupe job when asked to)."""
+        if self.is_jdbc:
+            props = {"truncate": "true", **self.properties}
+            rows.write.jdbc(self.location, self.table, mode="overwrite", properties=props)
+        else:
+            rows.write.mode("overwrite").parquet(self.location)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.is_jdbc:
+            return spark.read.jdbc(self.location, self.table, properties=self.properties)
+        return spark.read.parquet(self.location)
+
+
+def dead_letter_documents(failures: DataFrame, body: Column, clock: Column | None = None) -> DataFrame:
+    """Documents to publish: the JSON body plus the failure id and failure time attributes."""
+    clock = clock if clock is not None else F.current_timestamp()
+    millis = F.unix_millis(clock).cast("string")
+    return failures.select(
+        "failure_id",
+        "message_id",
+        "failed_class",
+        body.alias("body"),
+        F.array(
+            F.struct(F.lit(FAILURE_ID_ATTRIBUTE).alias("key"), F.col("failure_id").alias("value")),
+            F.struct(F.lit(FAILURE_TIME_ATTRIBUTE).alias("key"), millis.alias("value")),
+        ).alias("attributes"),
+    )
+
+
+def publish_dead_letters(documents: DataFrame, folder: str) -> None:
+    """Append documents to the dead-letter folder (a topic consumer reads it like a queue)."""
+    with_retries(lambda: documents.write.mode("append").parquet(folder))
+
+
+def window_label(ts: Column) -> Column:
+    """Window start as ``YYYY-MM-DDTHH:MMZ`` in UTC."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm'Z'")
+
+
+def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:
+    """CSV files per window, shard and pane, each with the header; fields are quoted when needed.
+
+    Rows need window_start, shard, pane and the five order fields. One task
+    writes each (window, shard, pane), so each folder gets one file and no
+    file is empty.
+    """
+    labelled = rows.select(
+        window_label(F.col("window_start")).alias("window"),
+        "shard",
+        "pane",
+        *[F.col(c).alias(label) for c, label in zip(CSV_FIELDS, CSV_HEADER_LABELS)],
+    )
+    (
+        labelled.repartition("window", "shard", "pane")
+        .write.mode(mode)
+        .partitionBy("window", "shard", "pane")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )

@@ -57,10 +57,35 @@ def read_envelopes(spark: SparkSession, folder: str, id_attribute: str = ID_ATTR
 
 
 def read_envelope_stream(
-    spark: SparkSession, source: str, id_attribute: str = ID_ATTRIBUTE, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    id_attribute: str = ID_ATTRIBUTE,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """The message table (a folder or file of parquet deliveries) read as a stream."""
+    """Deliveries arriving as parquet files in the ``source`` folder, read as a stream.
+
+    ``file_glob`` restricts the files read, e.g. to one table of a folder of tables.
+    """
     reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return to_envelopes(reader.parquet(source), id_attribute)
+
+
+def stage_deliveries(deliveries: DataFrame, folder: str, files: int) -> None:
+    """Write deliveries into a stream source folder as ``files`` files in delivery order.
+
+    Files are written one after another, so a file stream source picks them
+    up in delivery order, one file per micro-batch with ``maxFilesPerTrigger=1``.
+    """
+    bounds = deliveries.agg(F.min("delivery_id").alias("lo"), F.max("delivery_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    lo, hi = bounds["lo"], bounds["hi"]
+    width = (hi - lo) // files + 1
+    for k in range(files):
+        part = deliveries.filter((F.col("delivery_id") >= lo + k * width) & (F.col("delivery_id") < lo + (k + 1) * width))
+        part.coalesce(1).sortWithinPartitions("delivery_id").write.mode("append").parquet(folder)

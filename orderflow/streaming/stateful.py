@@ -1,0 +1,98 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Dedup keeps, per message id, only the arrival time of the last kept
+delivery, and lets Spark drop that state once the arrival-time watermark
+has passed it by the horizon, so state stays bounded by the horizon.
+
+Panes keep, per (window, shard), the open pane's rows (fewer than the count
+trigger), the processing time it opened and the next pane number. A pane is
+emitted when it reaches the count, or by the processing-time timeout once
+the delay has passed since it opened. Rows of a window the event-time
+watermark has already closed are emitted as late instead; once the window
+is closed and nothing is open, the state is removed.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+
+def dedup_state(horizon_us: int):
+    horizon_ms = horizon_us // 1000
+
+    def run(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).sort_values("delivery_id", kind="stable")
+        last = state.get[0] if state.exists else None
+        keep = []
+        for arrival in rows["arrival_us"].tolist():
+            if last is not None and arrival - last <= horizon_us:
+                keep.append(False)
+            else:
+                keep.append(True)
+                last = arrival
+        state.update((int(last),))
+        state.setTimeoutTimestamp(max(int(last) // 1000 + horizon_ms, state.getCurrentWatermarkMs() + 1))
+        yield rows[keep]
+
+    return run
+
+
+PANE_STATE = "pane long, opened_ms long, open_rows string"
+
+
+def pane_state(count: int, delay_ms: int, window_ms: int, lateness_ms: int, carry: list[str]):
+    """Count-or-delay panes in processing time; emits rows with ``kind`` 'row' or 'late'."""
+
+    def emit(key, rows, pane, kind):
+        out = pd.DataFrame(rows, columns=["message_id", "arrival_us", *carry])
+        out["window_start"] = key[0]
+        out["shard"] = key[1]
+        out["pane"] = pane
+        out["pane_size"] = len(rows) if kind == "row" else 0
+        out["kind"] = kind
+        return out
+
+    def run(key, batches, state):
+        now = state.getCurrentProcessingTimeMs()
+        watermark = state.getCurrentWatermarkMs()
+        pane, opened, open_rows = (state.get[0], state.get[1], json.loads(state.get[2])) if state.exists else (0, 0, [])
+        window_end_ms = int(pd.Timestamp(key[0]).value // 1_000_000) + window_ms if key[0] is not None else 0
+        out = []
+        if state.hasTimedOut:
+            if open_rows:
+                out.append(emit(key, open_rows, pane, "row"))
+                pane, open_rows = pane + 1, []
+        else:
+            frames = [b for b in batches if len(b)]
+            rows = pd.concat(frames, ignore_index=True).sort_values(["arrival_us", "message_id"]) if frames else None
+            closed = watermark > 0 and window_end_ms + lateness_ms <= watermark
+            if rows is not None and closed:
+                records = rows[["message_id", "arrival_us", *carry]].values.tolist()
+                out.append(emit(key, records, -1, "late"))
+            elif rows is not None:
+                for record in rows[["message_id", "arrival_us", *carry]].values.tolist():
+                    if not open_rows:
+                        opened = now
+                    open_rows.append(record)
+                    if len(open_rows) >= count:
+                        out.append(emit(key, open_rows, pane, "row"))
+                        pane, open_rows = pane + 1, []
+        closed = watermark > 0 and window_end_ms + lateness_ms <= watermark
+        if not open_rows and closed:
+            state.remove()
+        else:
+            state.update((int(pane), int(opened), json.dumps(open_rows, default=str)))
+            # an open pane fires when its delay is up; an idle key is looked at again after one delay
+            state.setTimeoutDuration(max(1, delay_ms - (now - opened)) if open_rows else delay_ms)
+        for frame in out:
+            yield frame
+
+    return run
