@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from orderflow.schema import CSV_FIELDS, CSV_HEADER
 
-FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# Possessive runs keep the regex engine's recursion proportional to escaped quotes, not to field length.
+FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 RECORD = r"\A" + ",".join([FIELD] * 5) + r"\z"
 INT_TEXT = r"\A-?[0-9]+\z"
 

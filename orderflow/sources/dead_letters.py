@@ -52,7 +52,8 @@ def parse_failure_documents(df: DataFrame) -> DataFrame:
 
 # One token of a quoted protobuf text string: an octal byte, a simple escape or a plain character.
 TEXT_TOKEN = r'\\[0-3][0-7]{2}|\\[nrt"\'\\]|[^\\"]'
-QUOTED_CONTENT = r'\A(?:\\[0-3][0-7]{2}|\\[nrt"\'\\]|[^\\"])*\z'
+# Possessive runs keep the regex engine's recursion proportional to escapes, not to text length.
+QUOTED_CONTENT = r'\A(?:\\[0-3][0-7]{2}|\\[nrt"\'\\]|[^\\"]++)*+\z'
 STRING_LINE = r'\A(modelNumber|email|shippingAddress|mobileNumber): "(.*)"\z'
 COST_LINE = r"\Acost: (-?[0-9]+)\z"
 
