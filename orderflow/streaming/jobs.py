@@ -206,6 +206,9 @@ def run_export_until_flushed(spark: SparkSession, paths: StreamPaths, options: I
         time.sleep(options.export.delay_seconds)
         while time.time() < deadline and query.isActive and not _no_open_panes(spark, paths):
             time.sleep(2)
+        # stop between triggers, so no batch is cut off half-written
+        while time.time() < deadline + 30 and query.isActive and query.status.get("isTriggerActive"):
+            time.sleep(0.2)
     finally:
         query.stop()
 
@@ -230,7 +233,7 @@ def ingest_stream(spark: SparkSession, source: str, paths: StreamPaths, options:
     return spark.read.parquet(paths.landed)
 
 
-def ingest_order_stream(spark: SparkSession, folder: str, export: bool = False) -> DataFrame:
+def ingest_order_stream(spark: SparkSession, folder: str, export: bool = True) -> DataFrame:
     """The ingest job run on the message table read as a stream; one row per kept delivery.
 
     The land query stores orders and publishes dead letters; ``export`` also
