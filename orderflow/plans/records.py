@@ -16,6 +16,7 @@ from orderflow.functions.text import csv_line
 from orderflow.operators.failures import failure_json, validation_failures as validation_failure_records
 from orderflow.operators.orders import conform_orders as conform, conformed, to_table_rows as table_rows, with_payload
 from orderflow.schema import ID_ATTRIBUTE, ORDER_FIELDS, QUARANTINED, REJECTED, STORED
+from orderflow.session import new_run_dir
 from orderflow.sources.messages import read_table
 
 RECORD_COLUMNS = ("message_id", "event_time", *ORDER_FIELDS, "batch_name")
@@ -76,9 +77,15 @@ def replay_messages(df: DataFrame) -> DataFrame:
     )
 
 
-def replay_orders_as_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed records turned into queue messages, repeated rows kept so dedup by id removes them."""
-    return replay_messages(records(spark, folder))
+def replay_orders_as_messages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Typed records turned into queue messages, repeated rows kept so dedup by id removes them.
+
+    The messages are also written to ``target`` (default: a fresh run folder),
+    a folder the stream source can read, and returned as read back from it.
+    """
+    target = target or f"{new_run_dir(spark, 'replay')}/messages"
+    replay_messages(records(spark, folder)).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
 
 
 def records_batch_report(spark: SparkSession, folder: str) -> DataFrame:
