@@ -325,9 +325,15 @@ def restart_ingest_after_stop(spark: SparkSession, folder: str, files: int = 6,
     return landed.select("message_id", "delivery_id", "outcome", "window_start", "shard")
 
 
-def _export_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _export_rows(spark: SparkSession, folder: str, name: str, files: int = 12) -> DataFrame:
+    """Run land and export on the table replayed in delivery order, one file per micro-batch.
+
+    Batches then follow arrival time as on a queue, so the event-time
+    watermark advances between batches and late rows show up.
+    """
     paths = StreamPaths(new_run_dir(spark, name))
-    ingest_stream(spark, table_path(folder, "order_messages"), paths)
+    stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, files)
+    ingest_stream(spark, paths.feed, paths, max_files_per_trigger=1)
     return spark.read.parquet(paths.export_rows)
 
 

@@ -12,6 +12,7 @@ HEADER = "Product ID,Shipping Address,Cost,Email,Mobile Number"
 
 
 def test_parse_export_lines(spark):
+    # made-up export lines for the test
     lines = [
         ("f1", 1, HEADER + "\r"),
         ("f1", 2, "12,1 Main St,100,a@x,5550000001"),

@@ -7,6 +7,7 @@ from orderflow.functions.text import csv_line, proto_text
 from orderflow.operators.orders import conform_orders
 
 SCHEMA = "model_number string, cost int, email string, shipping_address string, mobile_number string"
+# a made-up order for the test; boundary rows change one field of it
 BASE = ("1234", 100, "a@example.com", "1 Main St", "5550000001")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.wire_decode import WireError, decode_order
 from orderflow.operators.orders import with_payload
 
+# a made-up order for the test and its canonical encoding
 BASE = ("1234", 100, "a@example.com", "1 Main St", "5550000001")
 BASE_HEX = "0a043132333410641a0d61406578616d706c652e636f6d220931204d61696e2053742a0a35353530303030303031"
 
