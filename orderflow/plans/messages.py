@@ -140,15 +140,15 @@ def _lags(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily delivery lag (arrival minus publish time): min, max, mean, exact nearest-rank percentiles."""
     lags = _lags(spark, folder)
-    basic = lags.groupBy("day").agg(
+    basic = [
         F.count(F.lit(1)).cast("long").alias("deliveries"),
         F.min("lag").alias("min_lag"),
         F.max("lag").alias("max_lag"),
         F.avg("lag").alias("mean_lag"),
         F.count_if(F.col("lag") < 0).cast("long").alias("negative"),
-    )
-    pct = nearest_rank(lags, ["day"], "lag", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
-    return basic.join(pct, "day").select(
+    ]
+    pct = nearest_rank(lags, ["day"], "lag", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, extra=basic)
+    return pct.select(
         "day", "deliveries", "min_lag", "max_lag", "mean_lag", "p50", "p90", "p99", "negative"
     )
 
