@@ -43,17 +43,21 @@ def _small_star(e: DataFrame) -> DataFrame:
     return pairs.select(F.col("p.a").alias("a"), F.col("p.m").alias("b")).filter(F.col("a") != F.col("b")).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """Every child has one parent and no parent has a parent: both star operations then change nothing."""
+    several_parents = e.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("a")
+    parent_is_child = e.select(F.col("b").alias("a")).join(e.select("a"), "a", "left_semi")
+    return several_parents.unionByName(parent_is_child).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component; returns ``node`` and ``label``."""
     ensure_checkpoint_dir(edges.sparkSession)
     nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
     e = _oriented(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # both edge lists are distinct, so equal counts plus an empty difference mean no change
-        same = nxt.count() == e.count() and nxt.exceptAll(e).limit(1).count() == 0
-        e = nxt
-        if same:
+        e = _small_star(_large_star(e)).checkpoint()
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")

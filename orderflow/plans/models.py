@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderflow.config import DAY_US, HOUR_US
 from orderflow.functions.times import floor_time, seconds_between, utc_day
 from orderflow.plans.pipeline import stored_orders
+from orderflow.session import ensure_checkpoint_dir
 from orderflow.sources.messages import first_attribute, read_table
 
 MAD_SCALE = 1.4826  # makes the median absolute deviation estimate a normal standard deviation
@@ -25,7 +26,11 @@ MAD_SCALE = 1.4826  # makes the median absolute deviation estimate a normal stan
 
 def cost_anomaly_model(spark: SparkSession, folder: str, threshold: float = 3.5) -> DataFrame:
     """Per stored order: its model's cost median and MAD, a robust z-score and an anomaly flag."""
-    stored = stored_orders(spark, folder).select("message_id", F.col("stored_model").alias("model_number"), "cost")
+    ensure_checkpoint_dir(spark)
+    # read twice below (profiles and scoring): checkpointed so messages are decoded once
+    stored = stored_orders(spark, folder).select(
+        "message_id", F.col("stored_model").alias("model_number"), "cost"
+    ).checkpoint(eager=True)
     medians = stored.groupBy("model_number").agg(
         F.percentile_approx("cost", 0.5, 10_000).alias("median_cost"), F.count(F.lit(1)).alias("orders")
     )
