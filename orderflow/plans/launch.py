@@ -59,3 +59,31 @@ def require_accepted(checked_row) -> None:
     """Refuse to start a job whose configuration was not accepted."""
     if not checked_row["accepted"]:
         raise ValueError(f"launch configuration {checked_row['config_id']} refused: {', '.join(checked_row['problems'])}")
+
+
+# DuckDB statement of what validate_launch_options returns, over the tables as views.
+VALIDATE_LAUNCH_OPTIONS_SQL = """
+WITH c AS (
+  SELECT *, list_filter(string_split_regex(coalesce(extra_args, ''), '\\s+'), lambda t: t <> '') AS toks
+  FROM launch_configs),
+p AS (
+  SELECT config_id, window_size, least_elements_in_window,
+         list_filter([
+           CASE WHEN project IS NULL OR project = '' THEN 'project' END,
+           CASE WHEN event_subscription IS NULL OR event_subscription = '' THEN 'event_subscription' END,
+           CASE WHEN failure_data_topic IS NULL OR failure_data_topic = '' THEN 'failure_data_topic' END,
+           CASE WHEN database_url IS NULL OR database_url = '' THEN 'database_url' END,
+           CASE WHEN database_user_name IS NULL OR database_user_name = '' THEN 'database_user_name' END,
+           CASE WHEN database_password IS NULL OR database_password = '' THEN 'database_password' END,
+           CASE WHEN window_size IS NOT NULL AND window_size < 1 THEN 'window_size' END,
+           CASE WHEN len(list_filter(toks, lambda t: NOT (
+                  regexp_full_match(t, '--(project|eventSubscription|failureDataTopic|databaseURL|databaseUserName|databasePassword|windowSize|leastElementsInWindow|runner)=.*')
+                  AND (NOT regexp_full_match(t, '--(windowSize|leastElementsInWindow)=.*')
+                       OR regexp_full_match(t, '--[A-Za-z]+=[+-]?[0-9]+'))))) > 0 THEN 'extra_args' END
+         ], lambda x: x IS NOT NULL) AS problems
+  FROM c)
+SELECT config_id, len(problems) = 0 AS accepted, problems,
+       CAST(coalesce(window_size, 1) AS INTEGER) AS window_size,
+       CAST(coalesce(least_elements_in_window, 10) AS INTEGER) AS least_elements_in_window
+FROM p
+"""

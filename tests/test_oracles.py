@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from orderflow.plans import dead_letters, messages, records, table
+from orderflow.plans import dead_letters, launch, messages, records, table
 
 CASES = {
     "read_messages": (messages.read_messages, messages.READ_MESSAGES_SQL),
@@ -22,9 +22,10 @@ CASES = {
     "records_batch_report": (records.records_batch_report, records.RECORDS_BATCH_REPORT_SQL),
     "dedupe_order_details": (table.dedupe_order_details, table.DEDUPE_ORDER_DETAILS_SQL),
     "dedup_dead_letters": (dead_letters.dedup_dead_letters, dead_letters.DEDUP_DEAD_LETTERS_SQL),
+    "validate_launch_options": (launch.validate_launch_options, launch.VALIDATE_LAUNCH_OPTIONS_SQL),
 }
 
-TABLES = ("order_messages", "order_records", "order_details", "failure_messages")
+TABLES = ("order_messages", "order_records", "order_details", "failure_messages", "launch_configs")
 
 
 def _norm(v):
