@@ -7,8 +7,8 @@ Lines of at least ``MIN_WORDS`` words take part; shorter ones always stay.
    blocks, and 32 bits that only serve comparison.
 2. Lines whose 64 bits differ in at most three share two whole blocks. They meet
    under the ten pairs of blocks, and close ones form candidate groups.
-3. Within a candidate group, lines are linked if their edit similarity is at
-   least ``MIN_SIMILARITY``.
+3. Within a candidate group, lines are linked if the edit similarity of their
+   word sequences is at least ``MIN_SIMILARITY``.
 4. Of each connected group, equal lines included, the first occurrence by
    document id and line number stays. All others are removed.
 
@@ -22,7 +22,8 @@ identical copy of a row keeps and loses the same lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import combinations
 
@@ -78,8 +79,8 @@ def line_prints(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return main, check
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, with a column of the table held in the bits of two integers."""
+def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
+    """Levenshtein distance between words, with a column of the table held in the bits of two integers."""
     start, end = 0, 0
     short = min(len(a), len(b))
     while start < short and a[start] == b[start]:
@@ -104,11 +105,12 @@ def edit_distance(a: str, b: str) -> int:
     return score
 
 
-def similar(a: str, b: str, min_similarity: float = MIN_SIMILARITY) -> bool:
+def similar(a: Sequence[str], b: Sequence[str], min_similarity: float = MIN_SIMILARITY) -> bool:
     """Whether one minus the edit distance over the longer length is at least ``min_similarity``."""
     longest = max(len(a), len(b))
     allowed = (1 - min_similarity) * longest + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    # Words that the lines do not share in any order are at least as many edits.
+    return longest - (Counter(a) & Counter(b)).total() <= allowed and edit_distance(a, b) <= allowed
 
 
 def _close(main: np.ndarray, check: np.ndarray):
@@ -183,7 +185,7 @@ def _confirmed_links(texts: DataFrame, min_similarity: float) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             parts, lines, main, check = (c.to_numpy() for c in table.columns[:4])
-            text = table.column(4).to_pylist()
+            text = [t.split(" ") for t in table.column(4).to_pylist()]
             first, second = spanning_links(parts, _close(main, check), lambda i, j: similar(text[i], text[j], min_similarity))
             yield pa.RecordBatch.from_arrays([pa.array(lines[first]), pa.array(lines[second])], names=["a", "b"])
 
@@ -193,7 +195,7 @@ def _confirmed_links(texts: DataFrame, min_similarity: float) -> DataFrame:
 def _candidates(lines: DataFrame, group_lines: int) -> DataFrame:
     """One occurrence of each different line that has company in its candidate group, with its part of the group."""
     distinct = lines.groupBy("line", "print", "check").agg(F.min(F.struct("id", "line_no")).alias("at"))
-    links = _candidate_links(distinct.select("print", "check").distinct())
+    links = _candidate_links(distinct.select("print", "check").distinct()).distinct().checkpoint()
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "print", "label": "group"})
     labelled = distinct.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
     sizes = labelled.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -220,9 +222,9 @@ def repeated_lines(
     """Per document that loses lines: its id and ``removed``, their numbers from 0."""
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("id").isNotNull())
-    lines = stored(_line_table(source, min_words).distinct(), "lines")
+    lines = stored(_line_table(source, min_words), "lines")
     wanted = _candidates(lines, group_lines).groupBy("id").agg(F.collect_list("line").alias("lines"))
-    links = _confirmed_links(_line_texts(source, wanted), min_similarity)
+    links = _confirmed_links(_line_texts(source, wanted), min_similarity).distinct().checkpoint()
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "line", "label": "group"})
     grouped = lines.join(groups, "line", "left").select("id", "line_no", F.coalesce("group", "line").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
