@@ -84,7 +84,7 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
         return np.zeros(BUCKETS, np.float32)
     # The corpus distribution is the prior of the trusted one: a bucket without evidence stays near 0.
     corpus = (counts[0] + SMOOTHING) / (counts[0].sum() + SMOOTHING * BUCKETS)
-    strength = SMOOTHING * BUCKETS
+    strength = SMOOTHING * np.count_nonzero(counts[0])
     trusted = (counts[1] + strength * corpus) / (counts[1].sum() + strength)
     return np.log(trusted / corpus).astype(np.float32)
 
