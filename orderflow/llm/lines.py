@@ -41,7 +41,7 @@ from orderflow.session import ensure_checkpoint_dir
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 MAX_BITS = 3
-MAX_CHECK_BITS = 5
+MAX_CHECK_BITS = 2
 GROUP_LINES = 5_000
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 _FEATURES = 1 << 11
