@@ -87,8 +87,11 @@ def publish_dead_letters(documents: DataFrame, folder: str) -> None:
 
 
 def window_label(ts: Column) -> Column:
-    """Window start as ``YYYY-MM-DDTHH:MMZ`` in UTC."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm'Z'")
+    """Window start as ``YYYY-MM-DDTHH:MMZ`` in UTC, whatever the session's time zone."""
+    minutes = F.floor(F.unix_micros(ts) / 60_000_000)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(minutes / 1440).cast("int"))
+    hour, minute = F.floor(F.pmod(minutes, F.lit(1440)) / 60), F.pmod(minutes, F.lit(60))
+    return F.format_string("%sT%02d:%02dZ", day.cast("string"), hour, minute)
 
 
 def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:

@@ -27,19 +27,22 @@ def parse_failed_at(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, FAILED_AT, i)
 
-    seconds = part(6).cast("decimal(10,3)") + part(7).cast("int").cast("decimal(10,3)") / F.lit(1000)
     zone = F.when(part(8) == "Z", F.lit("UTC")).otherwise(part(8))
     ts = F.try_make_timestamp(
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds.cast("decimal(16,6)"), zone,
+        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(16,6)"), zone,
     )
-    return F.when(text.rlike(FAILED_AT), ts)
+    # The digits count milliseconds and may exceed a second.
+    return F.when(text.rlike(FAILED_AT), F.timestamp_millis(F.unix_millis(ts) + part(7).cast("int")))
 
 
 def parse_failure_documents(df: DataFrame) -> DataFrame:
     """Add failure_id, parse_ok and the five typed fields of the JSON body."""
     doc = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value; as the only element of an array, the body must be one value.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    is_whole = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull() & F.col("body").rlike(r"\}\s*\z")
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & is_whole, F.lit(False))
     fields = {col: F.when(F.col("parse_ok"), _string_value(doc, key)) for col, key in FAILURE_JSON_KEYS.items()}
     return (
         df.withColumn("failure_id", first_attribute(F.col("attributes"), FAILURE_ID_ATTRIBUTE))

@@ -31,7 +31,7 @@ from orderflow.operators.orders import decode_orders, route_orders, to_table_row
 from orderflow.plans.dead_letters import failure_documents
 from orderflow.plans.pipeline import add_window_and_shard
 from orderflow.schema import FAILED_COUNTER, ORDER_FIELDS, QUARANTINED, REJECTED, STORED, UNDECODABLE, VALIDATION_FAILED_COUNTER
-from orderflow.session import new_run_dir
+from orderflow.session import is_folder, new_run_dir, path_exists
 from orderflow.sinks import OrderTable, dead_letter_documents, write_windowed_csv
 from orderflow.sources.messages import read_envelope_stream, stage_deliveries, table_path
 from orderflow.streaming.stateful import PANE_STATE, dedup_state, pane_state
@@ -57,12 +57,6 @@ class StreamPaths:
 EXPORT_FILES_PER_TRIGGER = 8
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def dedup_stream(envelopes: DataFrame, horizon_minutes: float = 10.0) -> DataFrame:
     """Drop a delivery when the last kept delivery of its id arrived at most the horizon earlier."""
     horizon_us = int(horizon_minutes * MINUTE_US)
@@ -74,17 +68,23 @@ def dedup_stream(envelopes: DataFrame, horizon_minutes: float = 10.0) -> DataFra
     return kept.drop("arrival_us")
 
 
-def _source(source: str) -> tuple[str, str | None]:
-    """A table file is read through its folder with a file filter; a folder is read whole."""
-    if source.endswith(".parquet"):
+def _source(spark: SparkSession, source: str) -> tuple[str, str | None]:
+    """A table file is read through its folder with a file filter; a folder of part files is read whole."""
+    if source.endswith(".parquet") and not is_folder(spark, source):
         folder, name = source.rsplit("/", 1)
         return folder, name
     return source, None
 
 
-def routed_stream(spark: SparkSession, source: str, options: IngestOptions, max_files_per_trigger: int | None = None) -> DataFrame:
-    folder, glob = _source(source)
-    env = read_envelope_stream(spark, folder, options.id_attribute, max_files_per_trigger, glob)
+def routed_stream(
+    spark: SparkSession, source: str | DataFrame, options: IngestOptions, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Routed messages of a message table, or of any streaming DataFrame with the envelope columns."""
+    if isinstance(source, DataFrame):
+        env = source
+    else:
+        folder, glob = _source(spark, source)
+        env = read_envelope_stream(spark, folder, options.id_attribute, max_files_per_trigger, glob)
     # decoding before the keyed dedup keeps the Arrow UDF off the state operator's output
     decoded = decode_orders(env)
     kept = dedup_stream(decoded, options.dedup_horizon_minutes).filter(F.col("payload").isNotNull())
@@ -93,19 +93,25 @@ def routed_stream(spark: SparkSession, source: str, options: IngestOptions, max_
 
 def start_land(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     paths: StreamPaths,
     options: IngestOptions | None = None,
     max_files_per_trigger: int | None = None,
     fail_in_batch: int | None = None,
+    trigger: dict | None = None,
 ):
-    """Start the land query (availableNow); ``fail_in_batch`` stops it mid-write, for recovery drills."""
+    """Start the land query.
+
+    ``trigger`` holds the arguments of the stream's trigger, e.g. ``{"processingTime": "10 seconds"}``
+    for a job that keeps running; by default the query ends once all available input is landed.
+    ``fail_in_batch`` stops it mid-write, for recovery drills.
+    """
     options = options or IngestOptions()
-    table = OrderTable(options.order_table or paths.order_details)
+    table = OrderTable(options.order_table or paths.order_details, options.jdbc_table, options.jdbc_properties)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         landed_path = f"{paths.landed}/batch_id={batch_id}"
-        if _exists(spark, f"{landed_path}/_SUCCESS"):
+        if path_exists(spark, f"{landed_path}/_SUCCESS"):
             # landed by an earlier attempt: run the batch anyway so its state commits, but keep those files
             batch.write.mode("overwrite").parquet(f"{paths.replayed}/batch_id={batch_id}/attempt={time.time_ns()}")
         else:
@@ -123,7 +129,7 @@ def start_land(
         routed_stream(spark, source, options, max_files_per_trigger)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", paths.land_checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
     )
     return writer.start()
 
@@ -192,35 +198,56 @@ def start_export(spark: SparkSession, paths: StreamPaths, options: IngestOptions
     return writer.start()
 
 
-def run_export_until_flushed(spark: SparkSession, paths: StreamPaths, options: IngestOptions | None = None,
-                             timeout_seconds: float = 90.0) -> None:
-    """Run the export until every landed decodable message is exported or logged late, then stop.
+def run_export_until_flushed(
+    spark: SparkSession, paths: StreamPaths, options: IngestOptions | None = None, idle_seconds: float = 600.0
+) -> None:
+    """Run the export until every landed decodable message is in a CSV file or logged late, then stop.
 
     Processing-time timeouts keep such a query running empty batches, so it
-    is stopped once its output is complete (or at the deadline).
+    is stopped once its output is complete. A failure of the query is raised,
+    and so is an export that finishes no batch for ``idle_seconds`` with rows missing.
     """
     options = options or IngestOptions()
     query = start_export(spark, paths, options)
-    deadline = time.time() + timeout_seconds
     try:
         time.sleep(options.export.delay_seconds)
-        while time.time() < deadline and query.isActive and not _no_open_panes(spark, paths):
-            time.sleep(2)
+        batches, last_change = 0, time.time()
+        while query.isActive and not _no_open_panes(spark, paths):
+            time.sleep(5)
+            if (n := _committed_batches(spark, paths)) != batches:
+                batches, last_change = n, time.time()
+            elif time.time() - last_change > idle_seconds and not query.status.get("isTriggerActive"):
+                raise RuntimeError(f"the export stands still after {n} batches with rows missing")
         # stop between triggers, so no batch is cut off half-written
-        while time.time() < deadline + 30 and query.isActive and query.status.get("isTriggerActive"):
+        while query.isActive and query.status.get("isTriggerActive"):
             time.sleep(0.2)
+        if query.exception():
+            raise query.exception()
     finally:
         query.stop()
 
 
 def _no_open_panes(spark: SparkSession, paths: StreamPaths) -> bool:
-    if not _exists(spark, f"{paths.export_rows}/batch_id=0/_SUCCESS"):
+    if not path_exists(spark, f"{paths.export_rows}/batch_id=0/_SUCCESS"):
         return False
     exported = spark.read.parquet(paths.export_rows).select("message_id").distinct().count()
     landed = (
         spark.read.parquet(paths.landed).filter(F.col("outcome") != UNDECODABLE).select("message_id").distinct().count()
     )
-    return exported >= landed
+    return exported >= landed and _csv_complete(spark, paths)
+
+
+def _committed_batches(spark: SparkSession, paths: StreamPaths) -> int:
+    """Number of batches with exported rows."""
+    if not path_exists(spark, f"{paths.export_rows}/batch_id=0/_SUCCESS"):
+        return 0
+    return spark.read.parquet(paths.export_rows).select("batch_id").distinct().count()
+
+
+def _csv_complete(spark: SparkSession, paths: StreamPaths) -> bool:
+    """Whether every exported batch has its CSV files committed."""
+    batches = spark.read.parquet(paths.export_rows).select("batch_id").distinct().collect()
+    return all(path_exists(spark, f"{paths.csv}/batch_id={r[0]}/_SUCCESS") for r in batches)
 
 
 def ingest_stream(spark: SparkSession, source: str, paths: StreamPaths, options: IngestOptions | None = None,
