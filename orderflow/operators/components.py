@@ -55,11 +55,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ensure_checkpoint_dir(edges.sparkSession)
     nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
     e = _oriented(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError("connected components did not converge")
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+        rounds += 1
     parent = e.select(F.col("a").alias("node"), F.col("b").alias("label"))
     return nodes.join(parent, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
