@@ -33,9 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm import byte_text as bt
-from orderflow.llm.links import spanning_links, whole_groups
+from orderflow.llm.links import link_groups, spanning_links, whole_groups
 from orderflow.llm.storage import stored
-from orderflow.operators.components import connected_components
 from orderflow.session import ensure_checkpoint_dir
 
 MIN_WORDS = 5
@@ -44,7 +43,8 @@ MAX_BITS = 3
 MAX_CHECK_BITS = 2
 GROUP_LINES = 5_000
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-_FEATURES = 1 << 11
+_FEATURE_BITS = 9
+_FEATURES = 1 << _FEATURE_BITS
 _NORMAL = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 or b == 10 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 
@@ -63,19 +63,21 @@ def _signs() -> np.ndarray:
 def line_prints(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """SimHash of each line: 64 bits for blocks, 32 for comparison."""
     main, check = np.zeros(len(lines), np.int64), np.zeros(len(lines), np.int32)
-    for a in range(0, len(lines), 512):
-        part = lines[a : a + 512]
+    for a in range(0, len(lines), 128):
+        part = lines[a : a + 128]
         data = np.frombuffer(b"".join(part) + b"  ", np.uint8).astype(np.uint32)
         total = data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)
-        buckets = ((total ^ (total >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(21)
+        buckets = ((total ^ (total >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - _FEATURE_BITS)
         lengths = np.fromiter(map(len, part), np.int64, len(part))
-        owners = np.repeat(np.arange(len(part)), lengths)
+        cells = buckets + np.repeat(np.arange(len(part)) * _FEATURES, lengths)
         # The last two trigrams of a line would reach into the next one.
-        inside = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(owners)) > 2
-        counts = np.bincount(owners[inside] * _FEATURES + buckets[inside], minlength=len(part) * _FEATURES)
+        inside = np.ones(len(cells), bool)
+        ends = np.cumsum(lengths)
+        inside[ends - 1] = inside[ends - 2] = False
+        counts = np.bincount(cells[inside], minlength=len(part) * _FEATURES)
         bits = np.packbits(counts.reshape(-1, _FEATURES).astype(np.float32) @ _signs() > 0, axis=1)
-        main[a : a + 512] = np.ascontiguousarray(bits[:, :8]).view(np.int64)[:, 0]
-        check[a : a + 512] = np.ascontiguousarray(bits[:, 8:]).view(np.int32)[:, 0]
+        main[a : a + 128] = np.ascontiguousarray(bits[:, :8]).view(np.int64)[:, 0]
+        check[a : a + 128] = np.ascontiguousarray(bits[:, 8:]).view(np.int32)[:, 0]
     return main, check
 
 
@@ -196,7 +198,7 @@ def _candidates(lines: DataFrame, group_lines: int) -> DataFrame:
     """One occurrence of each different line that has company in its candidate group, with its part of the group."""
     distinct = lines.groupBy("line", "print", "check").agg(F.min(F.struct("id", "line_no")).alias("at"))
     links = _candidate_links(distinct.select("print", "check").distinct()).distinct().checkpoint()
-    groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "print", "label": "group"})
+    groups = link_groups(links).withColumnsRenamed({"node": "print", "label": "group"})
     labelled = distinct.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
     sizes = labelled.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     # Half a group's parts meet in each task, so that any two of its lines meet in one.
@@ -225,7 +227,7 @@ def repeated_lines(
     lines = stored(_line_table(source, min_words), "lines")
     wanted = _candidates(lines, group_lines).groupBy("id").agg(F.collect_list("line").alias("lines"))
     links = _confirmed_links(_line_texts(source, wanted), min_similarity).distinct().checkpoint()
-    groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "line", "label": "group"})
+    groups = link_groups(links).withColumnsRenamed({"node": "line", "label": "group"})
     grouped = lines.join(groups, "line", "left").select("id", "line_no", F.coalesce("group", "line").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
     repeats = grouped.join(first.filter("n > 1"), "group").filter(F.struct("id", "line_no") != F.col("first"))

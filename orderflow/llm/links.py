@@ -11,6 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from orderflow.operators.components import connected_components
+
+CONTRACTED_LINKS = 1 << 20
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -75,3 +80,44 @@ def spanning_links(
     if not ends:
         return parent[:0], parent[:0]
     return tuple(np.concatenate(x) for x in zip(*ends, strict=True))
+
+
+def contracted(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same groups with one link from each node to the smallest node of its group."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    first, second = places[: len(a)], places[len(a) :]
+    label = np.arange(len(nodes))
+    while len(first):
+        low, high = np.minimum(label[first], label[second]), np.maximum(label[first], label[second])
+        apart = low != high
+        first, second = first[apart], second[apart]
+        np.minimum.at(label, high[apart], low[apart])
+        while (label[label] != label).any():
+            label = label[label]
+    moved = label != np.arange(len(nodes))
+    return nodes[moved], nodes[label[moved]]
+
+
+def link_groups(links: DataFrame) -> DataFrame:
+    """Every ``node`` of the links between longs ``a`` and ``b`` with its ``label``, the smallest node it is linked to.
+
+    Tasks first contract the links that they hold, a bounded number at a time, so
+    that few are left to be followed across tasks.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= CONTRACTED_LINKS:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        found = contracted(table.column(0).to_numpy(), table.column(1).to_numpy())
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b"])
+
+    return connected_components(links.select("a", "b").mapInArrow(contract, "a long, b long"), "a", "b")

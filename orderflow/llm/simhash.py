@@ -35,9 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm import byte_text as bt
-from orderflow.llm.links import spanning_links
+from orderflow.llm.links import link_groups, spanning_links
 from orderflow.llm.storage import stored
-from orderflow.operators.components import connected_components
 from orderflow.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -208,7 +207,7 @@ def near_duplicates(
     found = links.filter(F.col("b").isNotNull())
     if not large.isEmpty():
         found = found.unionByName(_midpoint_links(large, max_bits))
-    labels = connected_components(found, "a", "b").select(F.col("node").alias("print"), "label")
+    labels = link_groups(found).select(F.col("node").alias("print"), "label")
     labelled = printed.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
     smallest = labelled.groupBy("label").agg(F.min(id_col).alias("component_id"))
     return labelled.join(smallest, "label").select(id_col, "print", "component_id")
