@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import byte_text as bt
 from orderflow.llm.links import link_groups, spanning_links, whole_groups
+from orderflow.llm.membership import with_possible_partner
 from orderflow.llm.storage import stored
 from orderflow.session import ensure_checkpoint_dir
 
@@ -43,7 +44,7 @@ MAX_BITS = 3
 MAX_CHECK_BITS = 2
 GROUP_LINES = 5_000
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-_FEATURE_BITS = 9
+_FEATURE_BITS = 11
 _FEATURES = 1 << _FEATURE_BITS
 _NORMAL = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 or b == 10 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
@@ -177,7 +178,8 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["part", "line", "print", "check", "text"])
 
-    rows = docs.join(wanted, "id").select("text", "lines")
+    possible = with_possible_partner(docs, "id", wanted, "id", "possible").filter("possible")
+    rows = possible.join(wanted, "id").select("text", "lines")
     return rows.mapInArrow(read, "part long, line long, print long, check int, text string")
 
 
@@ -225,7 +227,7 @@ def repeated_lines(
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("id").isNotNull())
     lines = stored(_line_table(source, min_words), "lines")
-    wanted = _candidates(lines, group_lines).groupBy("id").agg(F.collect_list("line").alias("lines"))
+    wanted = stored(_candidates(lines, group_lines).groupBy("id").agg(F.collect_list("line").alias("lines")), "candidate-lines")
     links = _confirmed_links(_line_texts(source, wanted), min_similarity).distinct().checkpoint()
     groups = link_groups(links).withColumnsRenamed({"node": "line", "label": "group"})
     grouped = lines.join(groups, "line", "left").select("id", "line_no", F.coalesce("group", "line").alias("group"))
@@ -236,12 +238,18 @@ def repeated_lines(
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with all their columns, their text without repeated lines, and ``n_removed_lines``."""
-    removed = repeated_lines(docs, id_col, text_col, **options).withColumnsRenamed({id_col: "_lines_id", "removed": "_lines_removed"})
+    removed = stored(repeated_lines(docs, id_col, text_col, **options), "removed-lines")
+    removed = removed.withColumnsRenamed({id_col: "_lines_id", "removed": "_lines_removed"})
+    marked = with_possible_partner(docs, id_col, removed, "_lines_id", "_lines_possible")
+    whole = marked.filter(~F.col("_lines_possible")).drop("_lines_possible").withColumn("n_removed_lines", F.lit(0))
     kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, i: ~F.array_contains("_lines_removed", i))
     text = F.when(F.col("_lines_removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     return (
-        docs.join(removed, F.col(id_col) == F.col("_lines_id"), "left")
+        marked.filter("_lines_possible")
+        .drop("_lines_possible")
+        .join(removed, F.col(id_col) == F.col("_lines_id"), "left")
         .withColumn(text_col, text)
         .withColumn("n_removed_lines", F.coalesce(F.size("_lines_removed"), F.lit(0)))
         .drop("_lines_id", "_lines_removed")
+        .unionByName(whole)
     )
