@@ -6,14 +6,15 @@ Lines of at least ``MIN_WORDS`` words take part; shorter ones always stay.
 1. Each line gets a SimHash of its character trigrams: 64 bits cut into five
    blocks, and 32 bits that only serve comparison.
 2. Lines whose 64 bits differ in at most three share two whole blocks. They meet
-   under the ten pairs of blocks, and close ones form candidate groups.
-3. Within a candidate group, lines are linked if the edit similarity of their
-   word sequences is at least ``MIN_SIMILARITY``.
+   under the ten pairs of blocks, and close ones are compared under the first
+   pair that they share.
+3. Compared lines are linked if the edit similarity of their word sequences is at
+   least ``MIN_SIMILARITY``.
 4. Of each connected group, equal lines included, the first occurrence by
    document id and line number stays. All others are removed.
 
-Equal lines are one node from the start. A candidate group with more than
-``GROUP_LINES`` different lines is compared in blocks spread over tasks.
+Equal lines are one node from the start. A pair of blocks with more than
+``GROUP_LINES`` such lines is compared in blocks spread over tasks.
 
 A null text stays null. Documents keep their other lines in order, and a
 document may become empty. Rows that repeat an id count as one document, so an
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm import byte_text as bt
-from orderflow.llm.links import link_groups, spanning_links, whole_groups
+from orderflow.llm.links import close_pairs, link_groups, spanning_links, whole_groups
 from orderflow.llm.membership import with_possible_partner
 from orderflow.llm.storage import stored
 from orderflow.session import ensure_checkpoint_dir
@@ -145,8 +146,18 @@ def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(read, schema)
 
 
-def _candidate_links(prints: DataFrame) -> DataFrame:
-    """Links between close SimHashes that share two blocks."""
+def _first_shared(difference: np.ndarray) -> np.ndarray:
+    """Number of the first pair of blocks without a differing bit; 10 if there is none."""
+    equal = [difference & np.int64((1 << n) - 1) << s == 0 if s + n < 64 else difference >> s == 0 for s, n in BLOCKS]
+    pairs = np.stack([equal[a] & equal[b] for a, b in combinations(range(len(BLOCKS)), 2)] + [np.ones(len(difference), bool)])
+    return pairs.argmax(axis=0)
+
+
+def _candidate_keys(prints: DataFrame) -> DataFrame:
+    """SimHashes that have a close one, with the keys under which the two are to be compared.
+
+    Close SimHashes may share several keys. They are compared under the first.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,14 +167,17 @@ def _candidate_links(prints: DataFrame) -> DataFrame:
                 key = np.uint64(kind << 26) | parts[a] << np.uint64(13) | parts[b]
                 yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int32)), *batch.columns], names=["key", "print", "check"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             keys, main, check = (c.to_numpy() for c in table.columns)
-            first, second = spanning_links(keys, _close(main, check))
-            yield pa.RecordBatch.from_arrays([pa.array(main[first]), pa.array(main[second])], names=["a", "b"])
+            found = np.zeros(len(keys), bool)
+            for i, j in close_pairs(keys, _close(main, check)):
+                here = _first_shared(main[i] ^ main[j]) == keys[i] >> 26
+                found[i[here]] = found[j[here]] = True
+            yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (keys, main, check)], names=["key", "print", "check"])
 
     keyed = prints.mapInArrow(emit, "key int, print long, check int")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(mark, "key int, print long, check int")
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -197,12 +211,11 @@ def _confirmed_links(texts: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, group_lines: int) -> DataFrame:
-    """One occurrence of each different line that has company in its candidate group, with its part of the group."""
+    """One occurrence of each different line that has a close one, for every part of a group that it is compared in."""
     distinct = lines.groupBy("line", "print", "check").agg(F.min(F.struct("id", "line_no")).alias("at"))
-    links = _candidate_links(distinct.select("print", "check").distinct()).distinct().checkpoint()
-    groups = link_groups(links).withColumnsRenamed({"node": "print", "label": "group"})
-    labelled = distinct.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
-    sizes = labelled.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    keys = stored(_candidate_keys(distinct.select("print", "check")).distinct(), "candidate-keys")
+    labelled = distinct.join(keys.withColumnRenamed("key", "group"), ["print", "check"])
+    sizes = labelled.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
     # Half a group's parts meet in each task, so that any two of its lines meet in one.
     shares = F.when(F.col("n") > group_lines, F.ceil(2 * F.col("n") / group_lines)).otherwise(1).cast("long")
     own = F.pmod("line", "shares")

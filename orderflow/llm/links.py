@@ -98,6 +98,18 @@ def contracted(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[label[moved]]
 
 
+def close_pairs(keys: np.ndarray, close: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all close rows with equal keys, one distance between the rows at a time."""
+    i, step = np.flatnonzero(keys[1:] == keys[:-1]), 1
+    while len(i):
+        near = i[close(i, i + step)]
+        if len(near):
+            yield near, near + step
+        step += 1
+        i = i[i + step < len(keys)]
+        i = i[keys[i] == keys[i + step]]
+
+
 def link_groups(links: DataFrame) -> DataFrame:
     """Every ``node`` of the links between longs ``a`` and ``b`` with its ``label``, the smallest node it is linked to.
 
