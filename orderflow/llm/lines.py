@@ -3,18 +3,19 @@
 Lines are lower-cased, with punctuation and spacing reduced to single spaces.
 Lines of at least ``MIN_WORDS`` words take part; shorter ones always stay.
 
-1. Each line gets a SimHash of its character trigrams: 64 bits cut into five
-   blocks, and 32 bits that only serve comparison.
-2. Lines whose 64 bits differ in at most three share two whole blocks. They meet
-   under the ten pairs of blocks, and close ones are compared under the first
-   pair that they share.
-3. Compared lines are linked if the edit similarity of their word sequences is at
+1. The words of a line are ordered from rare to common. Lines of which at most k
+   words may differ have one of their first k + 1 words in common, so they meet
+   under these words. No similar pair is missed.
+2. Lines that meet are compared by length and by 256 bits, each the parity of some
+   of their words. The bits of similar lines differ in no more places than their words.
+3. Close lines are linked if the edit similarity of their word sequences is at
    least ``MIN_SIMILARITY``.
 4. Of each connected group, equal lines included, the first occurrence by
    document id and line number stays. All others are removed.
 
-Equal lines are one node from the start. A pair of blocks with more than
-``GROUP_LINES`` such lines is compared in blocks spread over tasks.
+Equal lines are one node from the start. Lines that are close under several words
+are compared once if they are the same lines each time. More than ``GROUP_LINES``
+close lines are compared in blocks spread over tasks.
 
 A null text stays null. Documents keep their other lines in order, and a
 document may become empty. Rows that repeat an id count as one document, so an
@@ -25,8 +26,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +33,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm import byte_text as bt
-from orderflow.llm.links import close_pairs, link_groups, spanning_links, whole_groups
+from orderflow.llm.links import contracted, link_groups, spanning_links, whole_groups
 from orderflow.llm.membership import with_possible_partner
 from orderflow.llm.storage import stored
 from orderflow.session import ensure_checkpoint_dir
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-MAX_BITS = 3
-MAX_CHECK_BITS = 2
 GROUP_LINES = 5_000
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-_FEATURE_BITS = 11
-_FEATURES = 1 << _FEATURE_BITS
+SAMPLE_SHARE = 0.05
+COMMON_WORDS = 1 << 17
 _NORMAL = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 or b == 10 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 
@@ -55,32 +51,46 @@ def normal_lines(text: bytes) -> list[bytes]:
     return [b" ".join(line.split()) for line in text.translate(_NORMAL).split(b"\n")]
 
 
-@cache
-def _signs() -> np.ndarray:
-    """For each trigram bucket, +1 or -1 for each of the 96 bits."""
-    words = bt.mix(np.arange(2 * _FEATURES, dtype=np.uint64) + np.uint64(1)).view(np.uint8).reshape(_FEATURES, 16)
-    return np.unpackbits(words, axis=1)[:, :96].astype(np.float32) * 2 - 1
-
-
-def line_prints(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """SimHash of each line: 64 bits for blocks, 32 for comparison."""
-    main, check = np.zeros(len(lines), np.int64), np.zeros(len(lines), np.int32)
-    for a in range(0, len(lines), 128):
-        part = lines[a : a + 128]
-        data = np.frombuffer(b"".join(part) + b"  ", np.uint8).astype(np.uint32)
-        total = data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)
-        buckets = ((total ^ (total >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - _FEATURE_BITS)
-        lengths = np.fromiter(map(len, part), np.int64, len(part))
-        cells = buckets + np.repeat(np.arange(len(part)) * _FEATURES, lengths)
-        # The last two trigrams of a line would reach into the next one.
-        inside = np.ones(len(cells), bool)
-        ends = np.cumsum(lengths)
-        inside[ends - 1] = inside[ends - 2] = False
-        counts = np.bincount(cells[inside], minlength=len(part) * _FEATURES)
-        bits = np.packbits(counts.reshape(-1, _FEATURES).astype(np.float32) @ _signs() > 0, axis=1)
-        main[a : a + 128] = np.ascontiguousarray(bits[:, :8]).view(np.int64)[:, 0]
-        check[a : a + 128] = np.ascontiguousarray(bits[:, 8:]).view(np.int32)[:, 0]
-    return main, check
+def numbered_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's words, in no order, and the lines' bounds among them.
+
+    A word that a line repeats has another hash each time, so lines share as many
+    hashes as they have words in common.
+    """
+    words = bt.split_words(lines, bt.word_table(b" \n"))
+    owners, hashes = words.owners(), words.hashes()
+    hashes = hashes[np.lexsort((hashes, owners))]
+    place = np.arange(len(hashes))
+    repeated = np.zeros(len(hashes), bool)
+    repeated[1:] = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
+    times = place - np.maximum.accumulate(np.where(repeated, 0, place))
+    return bt.mix(hashes + times.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), words.bounds
+
+
+def _allowed(n_words: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Edits that a line of so many words may have."""
+    return np.floor((1 - min_similarity) * n_words + 1e-9).astype(np.int64)
+
+
+def line_keys(lines: list[bytes], common: tuple[np.ndarray, np.ndarray], min_similarity: float) -> tuple[np.ndarray, ...]:
+    """Number of words, parity bits and keys of each line; the keys come as bounds and values.
+
+    ``common`` has the sorted hashes of common words and their counts.
+    """
+    words, bounds = numbered_words(lines)
+    n_words = np.diff(bounds)
+    owners = np.repeat(np.arange(len(lines)), n_words)
+    bits = np.zeros(4 * len(lines), np.uint64)
+    np.bitwise_xor.at(bits, 4 * owners + (words >> np.uint64(6) & np.uint64(3)).astype(np.int64), np.uint64(1) << (words & np.uint64(63)))
+    counts = np.zeros(len(words), np.uint64)
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], words), len(common[0]) - 1)
+        counts = np.where(common[0][at] == words, common[1][at], counts)
+    ordered = counts << np.uint64(48) | words >> np.uint64(16)
+    ordered = ordered[np.lexsort((ordered, owners))]
+    taken = np.minimum(n_words, _allowed(n_words, min_similarity) + 1)
+    first = np.arange(len(words)) - bounds[owners] < taken[owners]
+    return n_words, bits.reshape(-1, 4), np.concatenate([[0], np.cumsum(taken)]), ordered[first]
 
 
 def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
@@ -117,67 +127,87 @@ def similar(a: Sequence[str], b: Sequence[str], min_similarity: float = MIN_SIMI
     return longest - (Counter(a) & Counter(b)).total() <= allowed and edit_distance(a, b) <= allowed
 
 
-def _close(main: np.ndarray, check: np.ndarray):
+def _close(n_words: np.ndarray, bits: np.ndarray, min_similarity: float):
+    """Rejects only pairs of lines that differ in too many words."""
+
     def compare(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        return (np.bitwise_count(main[i] ^ main[j]) <= MAX_BITS) & (np.bitwise_count(check[i] ^ check[j]) <= MAX_CHECK_BITS)
+        apart = np.abs(n_words[i] - n_words[j])
+        allowed = _allowed(np.maximum(n_words[i], n_words[j]), min_similarity)
+        return (apart <= allowed) & (np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1) <= 2 * allowed - apart)
 
     return compare
 
 
-def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """Document id, number, hash and SimHash of every line that takes part."""
+def _bits(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 4)
+
+
+def _long_lines(texts: list[bytes], min_words: int) -> list[tuple[int, int, bytes]]:
+    """Text, number and normal form of every line that takes part."""
+    return [(i, k, x) for i, text in enumerate(texts) for k, x in enumerate(normal_lines(text)) if x.count(b" ") >= min_words - 1 and x]
+
+
+def _common_words(docs: DataFrame, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the most common words of a sample; they only order the words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = bt.as_bytes(batch.column(0))
+            for a, b in bt.blocks(texts):
+                words, counts = np.unique(numbered_words([x for _, _, x in _long_lines(texts[a:b], min_words)])[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+
+    found = docs.select("text").sample(SAMPLE_SHARE, seed=0).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    table = found.filter("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    words, counts = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
+    order = np.argsort(words)
+    return words[order], np.minimum(counts[order], (1 << 15) - 1).astype(np.uint64)
+
+
+def _line_table(docs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
+    """Document id, number, hash, parity bits and keys of every line that takes part."""
     import xxhash
 
-    names = ["id", "line_no", "line", "print", "check"]
+    names = ["id", "line_no", "line", "n_words", "bits", "keys"]
+    common = _common_words(docs, min_words)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = bt.as_bytes(batch.column(1))
             for a, b in bt.blocks(texts):
-                rows = [(i, k, x) for i in range(a, b) for k, x in enumerate(normal_lines(texts[i])) if x.count(b" ") >= min_words - 1]
+                rows = _long_lines(texts[a:b], min_words)
                 if not rows:
                     continue
                 owners, numbers, lines = zip(*rows, strict=True)
                 hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
-                columns = [batch.column(0).take(pa.array(owners)), pa.array(numbers, pa.int32()), pa.array(hashes)]
-                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, line_prints(list(lines)))], names=names)
+                n_words, bits, bounds, keys = line_keys(list(lines), common, min_similarity)
+                columns = [batch.column(0).take(pa.array(np.array(owners) + a)), pa.array(numbers, pa.int32()), pa.array(hashes)]
+                columns += [pa.array(n_words, pa.int32()), pa.array([x.tobytes() for x in bits], pa.binary())]
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64))))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, line_no int, line long, print long, check int"
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, line_no int, line long, n_words int, bits binary, keys array<long>"
     return docs.mapInArrow(read, schema)
 
 
-def _first_shared(difference: np.ndarray) -> np.ndarray:
-    """Number of the first pair of blocks without a differing bit; 10 if there is none."""
-    equal = [difference & np.int64((1 << n) - 1) << s == 0 if s + n < 64 else difference >> s == 0 for s, n in BLOCKS]
-    pairs = np.stack([equal[a] & equal[b] for a, b in combinations(range(len(BLOCKS)), 2)] + [np.ones(len(difference), bool)])
-    return pairs.argmax(axis=0)
-
-
-def _candidate_keys(prints: DataFrame) -> DataFrame:
-    """SimHashes that have a close one, with the keys under which the two are to be compared.
-
-    Close SimHashes may share several keys. They are compared under the first.
-    """
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = batch.column(0).to_numpy().view(np.uint64)
-            parts = [(bits >> np.uint64(s)) & np.uint64((1 << n) - 1) for s, n in BLOCKS]
-            for kind, (a, b) in enumerate(combinations(range(len(parts)), 2)):
-                key = np.uint64(kind << 26) | parts[a] << np.uint64(13) | parts[b]
-                yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int32)), *batch.columns], names=["key", "print", "check"])
+def _close_groups(distinct: DataFrame, min_similarity: float) -> DataFrame:
+    """Lines that are close under some key, with a ``group`` that is the same for the same set of lines."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            keys, main, check = (c.to_numpy() for c in table.columns)
-            found = np.zeros(len(keys), bool)
-            for i, j in close_pairs(keys, _close(main, check)):
-                here = _first_shared(main[i] ^ main[j]) == keys[i] >> 26
-                found[i[here]] = found[j[here]] = True
-            yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (keys, main, check)], names=["key", "print", "check"])
+            keys, lines, n_words = (c.to_numpy() for c in table.columns[:3])
+            a, b = spanning_links(keys, _close(n_words, _bits(table.column(3)), min_similarity))
+            label = np.arange(len(keys))
+            nodes, lowest = contracted(a, b)
+            label[nodes] = lowest
+            members = np.union1d(nodes, lowest)
+            sums = np.zeros(len(keys), np.uint64)
+            np.add.at(sums, label[members], bt.mix(lines[members].view(np.uint64)))
+            groups = sums[label[members]].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(lines[members])], names=["group", "line"])
 
-    keyed = prints.mapInArrow(emit, "key int, print long, check int")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(mark, "key int, print long, check int")
+    keyed = distinct.select(F.explode("at.keys").alias("key"), "line", "at.n_words", "at.bits")
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(mark, "group long, line long").distinct()
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -187,14 +217,14 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             for text, lines in zip(bt.as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 found = normal_lines(text)
-                columns = zip(*((x["part"], x["line"], x["print"], x["check"], found[x["line_no"]].decode()) for x in lines), strict=True)
-                kinds = pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string()
+                columns = zip(*((x["part"], x["line"], x["n_words"], x["bits"], found[x["line_no"]].decode()) for x in lines), strict=True)
+                kinds = pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.string()
                 arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["part", "line", "print", "check", "text"])
+                yield pa.RecordBatch.from_arrays(arrays, names=["part", "line", "n_words", "bits", "text"])
 
     possible = with_possible_partner(docs, "id", wanted, "id", "possible").filter("possible")
     rows = possible.join(wanted, "id").select("text", "lines")
-    return rows.mapInArrow(read, "part long, line long, print long, check int, text string")
+    return rows.mapInArrow(read, "part long, line long, n_words int, bits binary, text string")
 
 
 def _confirmed_links(texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -202,19 +232,20 @@ def _confirmed_links(texts: DataFrame, min_similarity: float) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            parts, lines, main, check = (c.to_numpy() for c in table.columns[:4])
+            parts, lines, n_words = (c.to_numpy() for c in table.columns[:3])
+            close = _close(n_words, _bits(table.column(3)), min_similarity)
             text = [t.split(" ") for t in table.column(4).to_pylist()]
-            first, second = spanning_links(parts, _close(main, check), lambda i, j: similar(text[i], text[j], min_similarity))
+            first, second = spanning_links(parts, close, lambda i, j: similar(text[i], text[j], min_similarity))
             yield pa.RecordBatch.from_arrays([pa.array(lines[first]), pa.array(lines[second])], names=["a", "b"])
 
     return texts.repartition("part").sortWithinPartitions("part").mapInArrow(link, "a long, b long")
 
 
-def _candidates(lines: DataFrame, group_lines: int) -> DataFrame:
+def _candidates(lines: DataFrame, group_lines: int, min_similarity: float) -> DataFrame:
     """One occurrence of each different line that has a close one, for every part of a group that it is compared in."""
-    distinct = lines.groupBy("line", "print", "check").agg(F.min(F.struct("id", "line_no")).alias("at"))
-    keys = stored(_candidate_keys(distinct.select("print", "check")).distinct(), "candidate-keys")
-    labelled = distinct.join(keys.withColumnRenamed("key", "group"), ["print", "check"])
+    distinct = lines.groupBy("line").agg(F.min(F.struct("id", "line_no", "n_words", "bits", "keys")).alias("at"))
+    groups = stored(_close_groups(distinct, min_similarity), "close-lines")
+    labelled = distinct.withColumn("at", F.col("at").dropFields("keys")).join(groups, "line")
     sizes = labelled.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
     # Half a group's parts meet in each task, so that any two of its lines meet in one.
     shares = F.when(F.col("n") > group_lines, F.ceil(2 * F.col("n") / group_lines)).otherwise(1).cast("long")
@@ -224,7 +255,7 @@ def _candidates(lines: DataFrame, group_lines: int) -> DataFrame:
         .withColumn("shares", shares)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
         .withColumn("part", F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other")))
-        .select("at.id", F.struct("part", "line", "print", "check", "at.line_no").alias("line"))
+        .select("at.id", F.struct("part", "line", "at.n_words", "at.bits", "at.line_no").alias("line"))
     )
 
 
@@ -239,8 +270,8 @@ def repeated_lines(
     """Per document that loses lines: its id and ``removed``, their numbers from 0."""
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("id").isNotNull())
-    lines = stored(_line_table(source, min_words), "lines")
-    wanted = stored(_candidates(lines, group_lines).groupBy("id").agg(F.collect_list("line").alias("lines")), "candidate-lines")
+    lines = stored(_line_table(source, min_words, min_similarity), "lines")
+    wanted = stored(_candidates(lines, group_lines, min_similarity).groupBy("id").agg(F.collect_list("line").alias("lines")), "candidate-lines")
     links = _confirmed_links(_line_texts(source, wanted), min_similarity).distinct().checkpoint()
     groups = link_groups(links).withColumnsRenamed({"node": "line", "label": "group"})
     grouped = lines.join(groups, "line", "left").select("id", "line_no", F.coalesce("group", "line").alias("group"))
