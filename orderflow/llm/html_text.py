@@ -8,6 +8,8 @@ marked text; all its lines are kept in page order, short ones included.
 
 Menus, footers, sidebars, forms, adverts, notices, reader comments, scripts and
 styles are recognised by tag, role, class or id and left out wherever they are.
+Classes and ids also describe layout, so an element that they name is kept if it
+is or holds an article or main element, or holds most of the page's other text.
 A header is left out unless it belongs to the article.
 
 A null or empty page, or one without text, has the empty text. Unclosed and
@@ -53,6 +55,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element number, left out
         self.parents = [0]
+        self.tag_names = [""]
+        self.named: dict[int, bool] = {}  # elements with a listed class or id; true if it has no other words
         self.articles = 0
         self.lines: list[tuple[int, int, str]] = []
         self.text: list[str] = []
@@ -69,20 +73,28 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.text = []
 
-    def _is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool | None]:
+        """Whether the element is left out whatever it holds, and its value in ``named``, if any."""
         if tag in _LEFT_OUT:
-            return True
+            return True, None
         names: set[str] = set()
+        listed: bool | None = None
         for key, value in attrs:
             if key in ("class", "id") and value:
-                names.update(x.lower() for x in _NAME_PARTS.findall(value))
+                for name in value.split():
+                    parts = {x.lower() for x in _NAME_PARTS.findall(name)}
+                    names |= parts
+                    if not parts.isdisjoint(_LEFT_OUT_NAMES):
+                        listed = listed or parts <= _LEFT_OUT_NAMES
             elif key == "role" and value in _LEFT_OUT_ROLES or key == "hidden":
-                return True
+                return True, None
             elif key == "style" and value and "display:none" in value.replace(" ", "").lower():
-                return True
+                return True, None
         if (tag == "header" or "header" in names) and not self.articles:
-            return True
-        return tag not in ("html", "body", "main") and not names.isdisjoint(_LEFT_OUT_NAMES)
+            return True, None
+        if tag in ("html", "body", "main"):
+            return False, None
+        return tag in _INLINE and listed is not None, listed
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -94,9 +106,12 @@ class _Lines(HTMLParser):
                 self._close(len(self.open) - 1)
         if tag in _VOID:
             return
-        left_out = self._is_left_out(tag, attrs)
-        if left_out or tag in _CONTAINERS:
+        left_out, listed = self._is_left_out(tag, attrs)
+        if left_out or listed is not None or tag in _CONTAINERS:
+            if listed is not None:
+                self.named[len(self.parents)] = listed
             self.parents.append(self.open[-1][1])
+            self.tag_names.append(tag)
             self.open.append((tag, len(self.parents) - 1, left_out or self.open[-1][2]))
             self.articles += tag in ("article", "main")
 
@@ -129,22 +144,61 @@ def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), "valid")
 
 
+def _totals(values: np.ndarray, owners: list[int], parents: list[int]) -> np.ndarray:
+    """Sum of the lines' values within each element."""
+    inside = np.zeros(len(parents), np.int64)
+    np.add.at(inside, owners, values)
+    for element in range(len(parents) - 1, 0, -1):
+        inside[parents[element]] += inside[element]
+    return inside
+
+
+def _content_lines(page: _Lines) -> list[tuple[int, int, str]]:
+    """The lines outside elements that are left out by class or id."""
+    if not page.named:
+        return page.lines
+    n, parents = len(page.parents), page.parents
+    text = _totals(np.array([len(x[2]) for x in page.lines], np.int64), [x[0] for x in page.lines], parents)
+    around, beside = [0] * n, [False] * n  # the article around an element; whether a class or id says only that it is no content
+    for e in range(1, n):
+        around[e] = parents[e] if page.tag_names[parents[e]] in ("article", "main") else around[parents[e]]
+        beside[e] = beside[parents[e]] or page.named.get(e, False)
+    articles = [e for e in range(1, n) if page.tag_names[e] in ("article", "main") and text[e]]
+    articles = [e for e in articles if not beside[e]] or articles
+    longest = max((text[e] for e in articles), default=0)
+    holds_article = [False] * n
+    for e in articles:
+        # Teasers of other articles are short beside the article itself.
+        while e and 2 * text[e] >= longest and not holds_article[e]:
+            holds_article[e] = True
+            e = parents[e]
+    out = [False] * n
+    for e in range(1, n):
+        holds_most = not page.named.get(e, True) and 2 * text[e] > text[around[e]] and (around[e] or not articles)
+        out[e] = out[parents[e]] or e in page.named and not holds_article[e] and not holds_most
+    lines, tags = [], 0
+    for owner, n_tags, line in page.lines:
+        tags += n_tags
+        if not out[owner]:
+            lines.append((owner, tags, line))
+            tags = 0
+    return lines
+
+
 def main_text(html: str) -> str:
     """The page's content lines, joined by newlines."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = _content_lines(parser)
+    if not lines:
         return ""
-    owners, tags, texts = zip(*parser.lines, strict=True)
+    owners, tags, texts = zip(*lines, strict=True)
     lengths = np.array([len(t) for t in texts])
     smoothed = _smoothed(lengths / np.maximum(1, tags), SIGMA)
     marked = np.where(smoothed >= THRESHOLD * smoothed.std(), lengths, 0)
-    inside = np.zeros(len(parser.parents), np.int64)
-    np.add.at(inside, list(owners), marked)
-    for element in range(len(inside) - 1, 0, -1):
-        inside[parser.parents[element]] += inside[element]
+    inside = _totals(marked, list(owners), parser.parents)
     region = int(np.flatnonzero(inside >= REGION_SHARE * inside[0])[-1])
     within = np.zeros(len(inside), bool)
     within[region] = True

@@ -16,6 +16,19 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(page) == "T & U\nLong text one two three.\nOk."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article><div class=sidebar>Other</div></div>",
+        "<div id=page class=no-sidebar>{}</div><div class=footer>Other</div>",
+        "<article class='post has-comments'>{}</article><div id=comments><article class=comment>Long reader comment, longer than it all</article></div>",
+        "<main><div class='entry social-ready'>{}</div><p class=ad>Buy</p></main>",
+    ],
+)
+def test_layout_classes_do_not_hide_the_article(page):
+    assert html_text.main_text(page.format("<p>First words of the text.</p><p>More words.</p>")) == "First words of the text.\nMore words."
+
+
 @pytest.mark.parametrize(("page", "text"), [("", ""), ("<p>x", "x"), ("a <b>c</b>d<script>f(1)", "a cd"), ("</div></p>&lt;", "<"), ("<nav>m", "")])
 def test_broken_and_empty_pages(page, text):
     assert html_text.main_text(page) == text
