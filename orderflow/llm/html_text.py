@@ -3,8 +3,10 @@
 The standard library's parser streams a page's events. Block-level tags cut the
 text into lines, each with its number of tags. The ratio of characters to tags
 is smoothed over neighbouring lines with a Gaussian, and lines above a threshold
-mark the content. The region is the smallest element that holds most of the
-marked text; all its lines are kept in page order, short ones included.
+mark the content. The smallest element that holds most of the marked text is
+widened to the article or main element around it, or else to the element that
+holds all marked text. All lines of this region are kept in page order, short ones
+included.
 
 Menus, footers, sidebars, forms, adverts, notices, reader comments, scripts and
 styles are recognised by tag, role, class or id and left out wherever they are.
@@ -200,6 +202,10 @@ def main_text(html: str) -> str:
     marked = np.where(smoothed >= THRESHOLD * smoothed.std(), lengths, 0)
     inside = _totals(marked, list(owners), parser.parents)
     region = int(np.flatnonzero(inside >= REGION_SHARE * inside[0])[-1])
+    article = region
+    while article and parser.tag_names[article] not in ("article", "main"):
+        article = parser.parents[article]
+    region = article or int(np.flatnonzero(inside == inside[0])[-1])
     within = np.zeros(len(inside), bool)
     within[region] = True
     for element in range(region + 1, len(inside)):

@@ -29,6 +29,13 @@ def test_layout_classes_do_not_hide_the_article(page):
     assert html_text.main_text(page.format("<p>First words of the text.</p><p>More words.</p>")) == "First words of the text.\nMore words."
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_all_parts_of_an_article_stay(tag):
+    long, short = "A long part of the text. " * 17, "A part that is much shorter than the other one, and still text."
+    page = f"<body><nav>Menu</nav><{tag}><h1>A headline of the page</h1><div>{long}</div><div>{short}</div></{tag}></body>"
+    assert html_text.main_text(page) == f"A headline of the page\n{long.strip()}\n{short}"
+
+
 @pytest.mark.parametrize(("page", "text"), [("", ""), ("<p>x", "x"), ("a <b>c</b>d<script>f(1)", "a cd"), ("</div></p>&lt;", "<"), ("<nav>m", "")])
 def test_broken_and_empty_pages(page, text):
     assert html_text.main_text(page) == text
