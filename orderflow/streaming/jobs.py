@@ -274,7 +274,8 @@ def ingest_order_stream(spark: SparkSession, folder: str, export: bool = True) -
 def stream_dedup_messages(spark: SparkSession, folder: str, horizon_minutes: float = 10.0) -> DataFrame:
     """Deliveries kept by the streaming dedup with a bounded horizon."""
     paths = StreamPaths(new_run_dir(spark, "stream-dedup"))
-    env = read_envelope_stream(spark, folder, file_glob="order_messages.parquet")
+    source, glob = _source(spark, table_path(folder, "order_messages"))
+    env = read_envelope_stream(spark, source, file_glob=glob)
     kept = dedup_stream(env, horizon_minutes).select("delivery_id", "message_id", "arrival_time")
     writer = kept.writeStream.format("parquet").option("path", paths.kept).option(
         "checkpointLocation", paths.dedup_checkpoint

@@ -32,6 +32,13 @@ def test_stream_dedup_matches_sequential_rule(spark, sf0001):
     assert got == _brute_stream_dedup(rows, 10 * 60_000_000)
 
 
+def test_stream_dedup_reads_a_table_of_part_files(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/order_messages.parquet").orderBy("arrival_time").limit(300)
+    rows.repartition(2).write.parquet(f"{tmp_path}/order_messages.parquet")
+    kept = jobs.stream_dedup_messages(spark, str(tmp_path), horizon_minutes=60 * 24 * 365)
+    assert kept.count() == messages.dedup_messages(spark, str(tmp_path)).count() > 0
+
+
 def test_stream_dedup_with_long_horizon_equals_batch_dedup(spark, sf0001):
     batch = {r["delivery_id"] for r in messages.dedup_messages(spark, sf0001).collect()}
     stream = {r["delivery_id"] for r in jobs.stream_dedup_messages(spark, sf0001, horizon_minutes=60 * 24 * 365).collect()}
