@@ -5,18 +5,18 @@
 * late-arrival rates: smoothed late shares per (sender, producer, hour of
   day), learned on the earlier days and checked on the held-out later days.
 * hourly volume forecast per sender: the mean of the same hour of day over
-  the last days of history, for each hour of the next day.
+  the history, for each hour of the next day.
 Every step is a grouped aggregation or a join with a per-key table, so the
 work grows with the data and no model is fit on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.config import DAY_US, HOUR_US
-from orderflow.functions.times import floor_time, seconds_between, utc_day
+from orderflow.functions.times import seconds_between, utc_day
 from orderflow.plans.pipeline import stored_orders
 from orderflow.session import ensure_checkpoint_dir
 from orderflow.sources.messages import first_attribute, read_table
@@ -59,8 +59,9 @@ def late_arrival_model(spark: SparkSession, folder: str, late_minutes: float = 1
 
     A delivery is late when it arrives more than ``late_minutes`` after its
     publish time. Rates are learned on all but the last ``holdout_days`` days
-    and shrunk towards the overall rate; each held-out delivery is scored and
-    the result carries the held-out Brier score and accuracy per key.
+    and shrunk towards the overall rate. Every key of the data gets one: a key
+    without earlier deliveries has its sender's rate, or else the overall rate.
+    The held-out Brier score and accuracy are null for keys without held-out deliveries.
     """
     raw = read_table(spark, folder, "order_messages").filter(F.col("event_time").isNotNull())
     env = raw.select(
@@ -75,51 +76,56 @@ def late_arrival_model(spark: SparkSession, folder: str, late_minutes: float = 1
     if last_day is None:
         last_day = "1970-01-01"
     cut = F.date_sub(F.lit(last_day).cast("date"), holdout_days - 1)
-    split = env.withColumn("holdout", F.col("day") >= cut)
-    train = split.filter(~F.col("holdout"))
-    overall = F.sum("late").over(Window.partitionBy()) / F.sum("n").over(Window.partitionBy())
+    held_out = F.col("day") >= cut
     keys = ["message_key", "producer", "hour_of_day"]
-    rates = (
-        train.groupBy(*keys)
-        .agg(F.sum("late").alias("late"), F.count(F.lit(1)).alias("n"))
-        .withColumn("prior", overall)
-        .withColumn("p_late", (F.col("late") + prior_weight * F.col("prior")) / (F.col("n") + prior_weight))
-        .select(*keys, "p_late", F.col("n").alias("train_deliveries"))
+    counts = env.groupBy(*keys).agg(
+        F.count_if(~held_out).alias("n"),
+        F.count_if(~held_out & (F.col("late") == 1)).alias("n_late"),
+        F.count_if(held_out).alias("held"),
+        F.count_if(held_out & (F.col("late") == 1)).alias("held_late"),
     )
-    t, r = split.filter(F.col("holdout")).alias("t"), rates.alias("r")
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    test = t.join(r, cond, "left").select("t.*", "r.p_late", "r.train_deliveries")
-    scored = test.withColumn("p", F.coalesce("p_late", F.lit(0.0)))
-    return scored.groupBy(*keys).agg(
-        F.first("p").alias("p_late"),
-        F.first("train_deliveries").alias("train_deliveries"),
-        F.count(F.lit(1)).cast("long").alias("holdout_deliveries"),
-        F.avg("late").alias("holdout_late_share"),
-        F.avg((F.col("p") - F.col("late")) ** 2).alias("brier"),
-        F.avg(((F.col("p") >= 0.5).cast("int") == F.col("late")).cast("double")).alias("accuracy"),
+    senders = counts.groupBy(F.col("message_key").alias("sender")).agg(
+        F.sum("n").alias("sender_n"), F.sum("n_late").alias("sender_late")
     )
+    overall = counts.agg(F.coalesce(F.try_divide(F.sum("n_late"), F.sum("n")), F.lit(0.0)).alias("overall"))
 
+    def shrunk(late: str, n: str) -> Column:
+        return (F.col(late) + prior_weight * F.col("overall")) / (F.col(n) + prior_weight)
 
-def order_volume_forecast(spark: SparkSession, folder: str, history_days: int = 7) -> DataFrame:
-    """Forecast of stored orders per sender for each hour of the day after the data ends.
+    rate = F.when(F.col("n") > 0, shrunk("n_late", "n")).when(F.col("sender_n") > 0, shrunk("sender_late", "sender_n"))
+    p, on_time = F.col("p_late"), F.col("held") - F.col("held_late")
+    return (
+        counts.join(senders, F.col("message_key").eqNullSafe(F.col("sender")))
+        .crossJoin(F.broadcast(overall))
+        .withColumn("p_late", rate.otherwise(F.col("overall")))
+        .select(
+            *keys,
+            "p_late",
+            F.col("n").alias("train_deliveries"),
+            F.col("held").alias("holdout_deliveries"),
+            F.try_divide("held_late", "held").alias("holdout_late_share"),
+            F.try_divide(F.col("held_late") * (1 - p) ** 2 + on_time * p**2, F.col("held")).alias("brier"),
+            F.try_divide(F.when(p >= 0.5, F.col("held_late")).otherwise(on_time), F.col("held")).alias("accuracy"),
+        )
+    )
+
+
+def order_volume_forecast(spark: SparkSession, folder: str, history_days: int | None = None) -> DataFrame:
+    """Forecast of stored orders for every sender and each hour of the day after the data ends.
 
-    The forecast for an hour is the mean count of the same hour of day over
-    the last ``history_days`` days (hours without orders count as zero).
+    The forecast for an hour is the mean count of the same hour of day over all
+    days, or the last ``history_days`` days (hours without orders count as zero).
     """
-    stored = stored_orders(spark, folder)
-    hourly = stored.groupBy("message_key", floor_time(F.col("event_time"), HOUR_US).alias("hour")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    last_us = hourly.agg(F.max(F.unix_micros("hour"))).first()[0]  # one scalar: where history ends
-    if last_us is None:
-        last_us = 0
+    stored = stored_orders(spark, folder).select("message_key", F.unix_micros("event_time").alias("us")).filter("us is not null")
+    first_us, last_us = stored.agg(F.min("us"), F.max("us")).first()  # two scalars: where history starts and ends
+    first_us, last_us = first_us or 0, last_us or 0
     start_us = last_us - last_us % DAY_US + DAY_US
-    hist = hourly.filter(F.unix_micros("hour") >= F.lit(start_us - history_days * DAY_US))
-    per_hour = hist.groupBy("message_key", F.pmod(F.unix_micros("hour"), F.lit(DAY_US)).alias("offset")).agg(
-        F.sum("orders").alias("total")
-    )
-    return per_hour.select(
+    days = history_days or (start_us - first_us + first_us % DAY_US) // DAY_US
+    in_history = F.col("us") >= F.lit(start_us - days * DAY_US)
+    hour = F.floor(F.pmod("us", F.lit(DAY_US)) / HOUR_US)
+    totals = stored.groupBy("message_key").agg(F.array(*(F.count_if(in_history & (hour == h)) for h in range(24))).alias("totals"))
+    return totals.select("message_key", F.posexplode("totals").alias("hour", "total")).select(
         "message_key",
-        F.timestamp_micros(F.lit(start_us) + F.col("offset")).alias("hour_start"),
-        (F.col("total") / F.lit(float(history_days))).alias("forecast_orders"),
+        F.timestamp_micros(F.lit(start_us) + F.col("hour") * F.lit(HOUR_US)).alias("hour_start"),
+        (F.col("total") / F.lit(float(days))).alias("forecast_orders"),
     )

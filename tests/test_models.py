@@ -37,6 +37,22 @@ def test_volume_forecast_matches_hourly_means(spark, sf001):
     for key, us in times:
         if us >= start - 7 * DAY_US:
             counts[(key, us % DAY_US - us % HOUR_US)] = counts.get((key, us % DAY_US - us % HOUR_US), 0) + 1
-    expected = {(k, o): c / 7 for (k, o), c in counts.items()}
+    expected = {(k, o): counts.get((k, o), 0) / 7 for k in {k for k, _ in times} for o in range(0, DAY_US, HOUR_US)}
     got = {(k, int(h.timestamp() * 1_000_000) - start): v for (k, h), v in forecast.items()}
     assert got == expected
+
+
+def test_every_key_has_a_late_arrival_rate(spark, sf001):
+    found = models.late_arrival_model(spark, sf001)
+    sent = spark.read.parquet(f"{sf001}/order_messages.parquet").filter("event_time is not null")
+    assert found.agg(F.sum(F.col("train_deliveries") + F.col("holdout_deliveries"))).first()[0] == sent.count()
+    assert found.filter("p_late is null or p_late not between 0 and 1").isEmpty()
+
+
+def test_every_sender_has_a_forecast_from_all_days(spark, sf001):
+    stored = stored_orders(spark, sf001).filter("event_time is not null")
+    n, days = stored.select(F.count(F.lit(1)), F.datediff(F.max("event_time"), F.min("event_time")) + 1).first()
+    senders = stored.select("message_key").distinct().count()
+    forecast = models.order_volume_forecast(spark, sf001)
+    assert forecast.count() == 24 * senders
+    assert abs(forecast.agg(F.sum("forecast_orders")).first()[0] * days - n) < 1e-3
