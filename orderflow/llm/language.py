@@ -189,7 +189,7 @@ def fit(
     rows = [(languages.index(lang), buckets, shares * idf[buckets] * 10) for lang, _, buckets, shares in sample]
     held = rows[::CALIBRATION_SHARE] if len(rows) >= 10 * CALIBRATION_SHARE else []
     weights, bias = train([r for i, r in enumerate(rows) if not held or i % CALIBRATION_SHARE], max(1, len(languages)))
-    scores = np.array([weights[:, buckets] @ x + bias for _, buckets, x in held]).reshape(len(held), -1)
+    scores = np.array([weights[:, buckets] @ x + bias for _, buckets, x in held]).reshape(len(held), len(bias))
     temperature = fit_temperature(scores, np.array([r[0] for r in held], int))
     return Model(languages, (weights * idf * 10).astype(np.float32), bias, temperature)
 

@@ -17,7 +17,7 @@ Spark then ranks the pieces within their length and looks up their places.
 from __future__ import annotations
 
 import heapq
-import unicodedata
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -31,30 +31,29 @@ from pyspark.sql import functions as F
 
 CAPACITY = 2048
 END_OF_TEXT = 0
-SHARDS = 256
+SHARD_PIECES = 1_000_000
 _KEPT_WORDS = 600_000
 
 
-#: How the tokenizer file cuts normalised text into the pieces that it encodes one by one.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+#: How the tokenizer file cuts lower-case ASCII words into the pieces that it encodes one by one.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
 
 
 class WordTokenizer:
     """Ids of whole texts by a lower-case word tokenizer file, the same as the file's own.
 
     Words between spaces and newlines are encoded apart from each other, so the
-    ids of a word are worked out once and kept while the table has room.
+    ids of a word are worked out once and kept while the table has room. Printable
+    ASCII words go straight to the file's vocabulary, all others through the whole tokenizer.
     """
 
     def __init__(self, path: str):
-        import regex
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = regex.compile(PIECES).findall
+        self.pieces = re.compile(PIECES).findall
         self.model = self.tokenizer.model
-        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
@@ -63,11 +62,10 @@ class WordTokenizer:
         self.starts = np.zeros(_KEPT_WORDS + 1, np.int64)
 
     def _word_ids(self, word: str) -> list[int]:
-        ascii_only = word.isascii()
-        found = [word] if ascii_only and word.isalpha() else self.pieces(word)
-        if not ascii_only:
-            found = [self.byte_level.pre_tokenize_str(x)[0][0] for x in found]
-        return [token.id for x in found for token in self.model.tokenize(x)]
+        if not (word.isascii() and word.isprintable()) or any(x in word for x in self.special):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        word = word.lower()
+        return [token.id for x in ([word] if word.isalpha() else self.pieces(word)) for token in self.model.tokenize(x)]
 
     def _learn(self, words: list[str]) -> None:
         found, first = [self._word_ids(w) for w in words], len(self.numbers)
@@ -81,10 +79,7 @@ class WordTokenizer:
         self.numbers.update(zip(words, range(first, first + len(words)), strict=True))
 
     def encode(self, text: str) -> np.ndarray:
-        # Lower-casing a whole text would treat a sigma by its place in the word, unlike the file.
-        if "Σ" in text or any(x in text for x in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = unicodedata.normalize("NFC", text).lower().replace("\n", " ").split(" ")
+        words = text.replace("\n", " ").split(" ")
         if len(self.numbers) > _KEPT_WORDS:
             self._forget()
         numbers = self.numbers
@@ -209,15 +204,17 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:
     return pd.DataFrame(places, columns=["length", "rank", "n", "bin", "offset"])
 
 
-def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, shards: int = SHARDS) -> DataFrame:
+def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` needs a ``length`` from 1 to ``capacity`` and should be stored,
-    as it is read twice. Ranks come from windows over (length, shard): ``shards``
-    bounds the part of a common length that one task sorts.
+    as it is read three times. Ranks come from windows over (length, shard): a common
+    length has as many shards as leave about ``shard_pieces`` for one task to sort.
     """
-    shard = F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int")
-    sharded = pieces.withColumn("_shard", shard)
+    lengths = pieces.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / shard_pieces).alias("_shards"))
+    shard = F.pmod(F.xxhash64(*order), "_shards").cast("int")
+    # At most ``capacity`` different lengths are broadcast.
+    sharded = pieces.join(F.broadcast(lengths), "length").withColumn("_shard", shard).drop("_shards")
     counts = sharded.groupBy("length", "_shard").agg(F.count(F.lit(1)).alias("_n")).toPandas()
     counts = counts.sort_values(["length", "_shard"])
     counts["_before"] = counts.groupby("length")["_n"].cumsum() - counts["_n"]

@@ -128,7 +128,8 @@ def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the links between fingerprints under the same key; equal keys stand together."""
-    first, second = spanning_links(keys, lambda i, j: np.bitwise_count(prints[i] ^ prints[j]) <= max_bits)
+    bits = prints.view(np.uint64)  # of a signed number numpy would count the bits of its absolute value
+    first, second = spanning_links(keys, lambda i, j: np.bitwise_count(bits[i] ^ bits[j]) <= max_bits)
     return prints[first], prints[second]
 
 

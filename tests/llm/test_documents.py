@@ -42,9 +42,9 @@ def test_links_give_the_components_of_all_close_pairs(spark, max_bucket):
     r = np.random.default_rng(3)
     prints = [int(x) for x in r.integers(0, 2**63, 10)]
     while len(prints) < 60:
-        prints.append(flipped(prints[r.integers(len(prints))], r.choice(63, r.integers(1, 7), replace=False)))
+        prints.append(flipped(prints[r.integers(len(prints))], r.choice(64, r.integers(1, 7), replace=False)))
     p = np.array(prints, np.int64)
-    close = np.bitwise_count(p[:, None] ^ p[None, :]) <= 4
+    close = np.array([[((a ^ b) & (1 << 64) - 1).bit_count() <= 4 for b in prints] for a in prints])
     expected = np.arange(len(p))
     for _ in range(len(p)):
         expected = np.array([expected[row].min() for row in close])
@@ -124,6 +124,13 @@ def test_languages_are_told_apart_on_held_out_rows(spark, sf001):
     assert {(x.lang_pred, x.score) for x in language.predict(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_no_language_is_learned_from_an_empty_table(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    found = language.predict(docs, language.fit(empty)).collect()
+    assert {(x.doc_id, x.lang_pred, x.score) for x in found} == {(1, "und", 0.0), (2, "und", 0.0)}
+
+
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -136,11 +143,20 @@ def test_word_table_gives_the_ids_of_the_tokenizer(spark, sf001):
         assert ours.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
 
 
-def test_pieces_fill_sequences_without_gaps(spark):
+def test_every_character_has_the_ids_of_the_tokenizer():
+    ours, own = packing.WordTokenizer(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(points), 4096):
+        text = " ".join(f"A{chr(c)}b" for c in points[i : i + 4096])
+        assert ours.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("shard_pieces", [packing.SHARD_PIECES, 7])
+def test_pieces_fill_sequences_without_gaps(spark, shard_pieces):
     r = random.Random(6)
     docs = [(i, " ".join(["word"] * r.choice([0, 1, 3, 9, 20, 31, 45, 130]))) for i in range(400)] + [(900, None)]
     pieces = packing.token_pieces(spark.createDataFrame(docs, "doc_id long, text string"), tokenizer_file(), capacity=64)
-    packed = packing.pack(pieces.cache(), ["doc_id", "piece"], capacity=64).collect()
+    packed = packing.pack(pieces.cache(), ["doc_id", "piece"], capacity=64, shard_pieces=shard_pieces).collect()
     assert len(packed) == pieces.count()
     bins = {}
     for x in packed:
