@@ -15,7 +15,7 @@ is or holds an article or main element, or holds most of the page's other text.
 A header is left out unless it belongs to the article.
 
 A null or empty page, or one without text, has the empty text. Unclosed and
-stray tags are accepted. Repeated rows each get their own result.
+stray tags and conditional marks are accepted. Repeated rows each get their own result.
 """
 
 from __future__ import annotations
@@ -68,6 +68,10 @@ class _Lines(HTMLParser):
         """Line numbers of tags are not needed, and counting them takes time."""
         return j
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` marks of any kind up to the next ``>``, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:

@@ -283,17 +283,16 @@ def repeated_lines(
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with all their columns, their text without repeated lines, and ``n_removed_lines``."""
     removed = stored(repeated_lines(docs, id_col, text_col, **options), "removed-lines")
-    removed = removed.withColumnsRenamed({id_col: "_lines_id", "removed": "_lines_removed"})
-    marked = with_possible_partner(docs, id_col, removed, "_lines_id", "_lines_possible")
-    whole = marked.filter(~F.col("_lines_possible")).drop("_lines_possible").withColumn("n_removed_lines", F.lit(0))
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, i: ~F.array_contains("_lines_removed", i))
-    text = F.when(F.col("_lines_removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return (
-        marked.filter("_lines_possible")
-        .drop("_lines_possible")
-        .join(removed, F.col(id_col) == F.col("_lines_id"), "left")
-        .withColumn(text_col, text)
-        .withColumn("n_removed_lines", F.coalesce(F.size("_lines_removed"), F.lit(0)))
-        .drop("_lines_id", "_lines_removed")
-        .unionByName(whole)
+    removed = removed.select(F.col(id_col).alias("changed_id"), "removed")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marked = with_possible_partner(rows, "id", removed, "changed_id", "possible")
+    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i))
+    changed = (
+        marked.filter("possible")
+        .join(removed, F.col("id") == F.col("changed_id"), "left")
+        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .select("row", "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n"))
     )
+    both = marked.filter("not possible").select("row", "text", F.lit(0).alias("n")).unionByName(changed)
+    others = [c for c in docs.columns if c != "n_removed_lines"]
+    return both.select(*(F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in others), F.col("n").alias("n_removed_lines"))

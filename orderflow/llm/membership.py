@@ -19,12 +19,13 @@ def with_possible_partner(df: DataFrame, key: str, others: DataFrame, other_key:
     (8 MB), which is broadcast whatever their number. Some rows without a partner
     are flagged as well, so a join has to follow.
     """
-    place = others.select(_position(other_key).alias("_place"))
-    bitmaps = place.groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")
+    place = others.select(_position(other_key).alias("place"))
+    bitmaps = place.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
-    bit = F.bitmap_bit_position(_position(key)).cast("int")
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    rows = df.select(F.struct("*").alias("row"), _position(key).alias("place"))  # so that no column of df can clash
+    bit = F.bitmap_bit_position("place").cast("int")
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
-    joined = df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(_position(key)) == F.col("_bucket"), "left")
-    return joined.withColumn(flag, found).drop("_bucket", "_bits")
+    joined = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number("place") == F.col("bucket"), "left")
+    return joined.select("row.*", found.alias(flag))

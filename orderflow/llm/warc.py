@@ -223,9 +223,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     records = files.select("path", "content").mapInArrow(lambda b: _batches(rows(b), schema, 6), WARC_SCHEMA).checkpoint()
     referred = records.filter(F.col("type") == "response").select(
-        F.col("record_id").alias("refers_to"), F.col("date").alias("refers_to_date"), F.col("payload_bytes").alias("first_bytes")
+        F.col("record_id").alias("refers_to"),
+        F.col("url").alias("refers_to_url"),
+        F.col("date").alias("refers_to_date"),
+        F.col("payload_bytes").alias("first_bytes"),
     )
     return records.join(referred, "refers_to", "left").select(
-        "record_id", "type", "url", "date", "refers_to", "refers_to_date", "digest",
+        "record_id", "type", "url", "date", "refers_to", "refers_to_url", "refers_to_date", "digest",
         F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"),
     )

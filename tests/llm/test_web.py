@@ -36,7 +36,8 @@ def test_all_parts_of_an_article_stay(tag):
     assert html_text.main_text(page) == f"A headline of the page\n{long.strip()}\n{short}"
 
 
-@pytest.mark.parametrize(("page", "text"), [("", ""), ("<p>x", "x"), ("a <b>c</b>d<script>f(1)", "a cd"), ("</div></p>&lt;", "<"), ("<nav>m", "")])
+@pytest.mark.parametrize(("page", "text"), [("", ""), ("<p>x", "x"), ("a <b>c</b>d<script>f(1)", "a cd"), ("</div></p>&lt;", "<"), ("<nav>m", ""),
+                                            ("a<![foo[x]]>b", "ab"), ("a<![ x", "a"), ("<p>a<![endif]-->b", "ab"), ("a<![CDATA[b]]>c", "ac")])
 def test_broken_and_empty_pages(page, text):
     assert html_text.main_text(page) == text
 
