@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontaminate, html_text, language, lines, packing, passages, quality, repeated_bytes, simhash
+from orderflow.llm import decontaminate, exact_copies, html_text, language, lines, packing, passages, quality, repeated_bytes, simhash
 from orderflow.llm.storage import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -89,3 +89,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == TEST_REMAINDER, F.lit(False))
     model = language.fit(docs.filter(~held_out))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with equal texts, with the SHA-256 of each text."""
+    digest = {"text_sha256": F.sha2("text", 256)}
+    return exact_copies.mark_copies(_table(spark, folder, "documents"), carry=digest)
