@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontaminate, exact_copies, html_text, language, lines, packing, passages, quality, repeated_bytes, simhash
+from orderflow.llm import decontaminate, exact_copies, html_text, language, lines, packing, passages, quality, ranked_search, repeated_bytes, simhash
 from orderflow.llm.storage import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -95,3 +95,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of those with equal texts, with the SHA-256 of each text."""
     digest = {"text_sha256": F.sha2("text", 256)}
     return exact_copies.mark_copies(_table(spark, folder, "documents"), carry=digest)
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by a lexical score."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
