@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontaminate, exact_copies, html_text, language, lines, packing, passages, quality, ranked_search, repeated_bytes, simhash
+from orderflow.llm import decontaminate, exact_copies, html_text, language, lines, packing, passages, phrases, quality, ranked_search, repeated_bytes, simhash
 from orderflow.llm.storage import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -100,3 +100,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by a lexical score."""
     return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
