@@ -1,12 +1,12 @@
 """Phrases of two to four words that stand together more often than their parts would.
 
-The corpus is read three times:
+The corpus is read several times:
 
-1. *Pairs.* Hashes of all neighbouring words are counted. Those that reach the
-   minimum count are marked in a bitmap of fixed size.
-2. *Candidates.* A phrase can only be frequent if all pairs within it are, so each
-   task proposes the different phrases whose pairs are all marked, and their words.
-   Some rare ones are among them, but no frequent one is missing.
+1. *Marks.* Hashes of all neighbouring words are counted, and those that reach the
+   minimum count are marked in a bitmap of fixed size. A phrase can only be frequent
+   if all pairs within it are, so a second reading counts and marks only such longer ones.
+2. *Candidates.* Each task proposes the different phrases that are marked, with their
+   words. Some rare ones are among them, as hashes share bits, but no frequent one is missing.
 3. *Counts.* Candidates form double-array tries of at most ``TRIE_PHRASES`` phrases
    each. A trie is broadcast and all text positions walk through it at the same
    time, one word further at each level. The states that they reach are counted and
@@ -37,8 +37,8 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 ABSORBED_PERCENT = 80
 TOP = 2000
-TRIE_PHRASES = 2_000_000
-PAIR_BITS = 26
+TRIE_PHRASES = 1_000_000
+MARK_BITS = 26
 HELD_HASHES = 2_000_000
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -74,101 +74,108 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Text, list[str]
             yield read_block(texts[a:b], langs[a:b]), langs[a:b]
 
 
-def _pair_hashes(text: Text) -> np.ndarray:
-    """A hash for each word with its next one; 0 where none follows."""
-    h = text.hashes.view(np.uint64)
-    pairs = np.zeros(len(h), np.uint64)
-    pairs[:-1] = bt.mix(h[:-1] * np.uint64(bt.BASE) + h[1:]) | np.uint64(1)
-    return np.where(text.follow > 0, pairs, np.uint64(0))
+def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    return (marks[place >> 3] >> (place & 7) & 1).astype(bool)
+
 
+def runs(text: Text, marks: np.ndarray | None, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, first words, hashes) of all runs from two words on whose own shorter runs of up to ``known`` words are marked."""
+    h = text.hashes.view(np.uint64)
+    at = np.flatnonzero(text.follow > 0)
+    total = bt.mix(h[at] * np.uint64(bt.BASE) + h[at + 1])
+    for length in range(2, MAX_WORDS + 1):
+        yield length, at, total
+        good = np.zeros(len(h) + 1, bool)
+        good[at[is_marked(marks, total)] if length <= known else at] = True
+        more = good[at] & good[at + 1] & (text.follow[at] >= length)
+        at = at[more]
+        total = bt.mix(total[more] * np.uint64(bt.BASE) + h[at + length])
 
-def _place(pairs: np.ndarray) -> np.ndarray:
-    return (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
+def frequent_runs(source: DataFrame, min_count: int, marks: np.ndarray | None = None) -> DataFrame:
+    """(lang, run, n) for hashes of frequent runs: of pairs, or of longer ones if ``marks`` tells the frequent pairs.
 
-def count_pairs(source: DataFrame) -> DataFrame:
-    """(lang, pair, n): how often each pair hash occurs; a null ``pair`` counts all words of ``lang``."""
+    Beside pairs, a null ``run`` counts all words of ``lang``.
+    """
+    shared = source.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = shared.value
         held: list[np.ndarray] = []
         totals: dict[str, int] = {}
 
-        def rows(langs: list, pairs: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pairs, pa.array(n, pa.int64())], names=["lang", "pair", "n"])
+        def rows(langs: list, hashes: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), hashes, pa.array(n, pa.int64())], names=["lang", "run", "n"])
 
         def flush() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            hashes, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return rows([None] * len(pairs), pa.array(pairs.view(np.int64)), n)
+            return rows([None] * len(hashes), pa.array(hashes.view(np.int64)), n)
 
         for text, langs in _blocks(batches):
-            pairs = _pair_hashes(text)
-            held.append(pairs[pairs != 0])
+            for length, _, hashes in runs(text, marks, 2):
+                if marks is None or length > 2:
+                    held.append(hashes)
+                if marks is None:
+                    break
             for lang, n in zip(langs, np.diff(text.words.bounds).tolist(), strict=True):
                 totals[lang] = totals.get(lang, 0) + n
             if sum(map(len, held)) > HELD_HASHES:
                 yield flush()
         if held:
             yield flush()
-        yield rows(list(totals), pa.nulls(len(totals), pa.int64()), np.array(list(totals.values()), np.int64))
+        if marks is None:
+            yield rows(list(totals), pa.nulls(len(totals), pa.int64()), np.array(list(totals.values()), np.int64))
 
-    return source.mapInArrow(count, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n"))
+    counted = source.mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    return counted.filter(F.col("run").isNull() | (F.col("n") >= min_count))
 
 
-def frequent_pairs(counted: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap over the first ``PAIR_BITS`` bits of the hashes of frequent pairs."""
-    place = F.shiftrightunsigned("pair", 64 - PAIR_BITS) + 1
+def mark(frequent: DataFrame) -> np.ndarray:
+    """A bitmap over the first ``MARK_BITS`` bits of the hashes of frequent runs."""
+    place = F.shiftrightunsigned("run", 64 - MARK_BITS) + 1
     maps = (
-        counted.filter(F.col("pair").isNotNull() & (F.col("n") >= min_count))
+        frequent.filter(F.col("run").isNotNull())
         .groupBy(F.bitmap_bucket_number(place).alias("number"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     )
-    out = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
+    out = np.zeros((1 << MARK_BITS) // 8, np.uint8)
     for number, bits in maps.toLocalIterator():
         out[(number - 1) * len(bits) : number * len(bits)] = np.frombuffer(bits, np.uint8)
     return out
 
 
-def propose(source: DataFrame, marked: np.ndarray) -> DataFrame:
-    """(w1 to w4, lang, phrase): all different phrases whose pairs are all marked, and their single words."""
-    shared = source.sparkSession.sparkContext.broadcast(marked)
+def propose(source: DataFrame, marks: np.ndarray) -> DataFrame:
+    """(w1 to w4, lang, phrase): all different phrases that are marked with all their shorter runs, and their single words."""
+    shared = source.sparkSession.sparkContext.broadcast(marks)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for text, langs in _blocks(batches):
-            pairs = _pair_hashes(text)
-            place = _place(pairs)
-            good = (shared.value[place >> 3] >> (place & 7) & 1).astype(bool) & (pairs != 0)
-            h, owners, data = text.hashes.view(np.uint64), text.words.owners(), text.words.data
-            single = good.copy()
-            single[1:] |= good[:-1]
-            at, length, total = np.flatnonzero(single), 1, h
+            h = text.hashes.view(np.uint64)
+            single = np.zeros(len(h) + 1, bool)
             parts = []
-            while len(at):
-                parts.append((at, np.full(len(at), length), total[at]))
-                if length == MAX_WORDS:
-                    break
-                at = at[at + length < len(h)]
-                at = at[good[at + length - 1]] if length > 1 else at[good[at]]
-                total = total.copy()
-                total[at] = bt.mix(total[at] * np.uint64(bt.BASE) + h[at + length])
-                length += 1
-            if not parts:
-                continue
+            for length, at, total in runs(text, shared.value, MAX_WORDS):
+                good = is_marked(shared.value, total)
+                parts.append((at[good], np.full(good.sum(), length), total[good]))
+                if length == 2:
+                    single[at[good]] = single[at[good] + 1] = True
+            words = np.flatnonzero(single)
+            parts.append((words, np.ones(len(words), np.int64), h[words]))
             at, length, total = (np.concatenate(x) for x in zip(*parts, strict=True))
-            total, first = np.unique(total + length.astype(np.uint64), return_index=True)
+            total, first = np.unique(total, return_index=True)
             new = ~np.isin(total, seen)
             seen = np.union1d(seen, total[new]) if len(seen) < HELD_HASHES else total
             at, length = at[first[new]], length[first[new]]
             if not len(at):
                 continue
             columns = [np.where(k < length, text.hashes[np.minimum(at + k, len(h) - 1)], 0) for k in range(MAX_WORDS)]
-            starts, ends = text.words.starts[at], text.words.ends[at + length - 1]
-            raw = data.tobytes()
-            phrases = [raw[a:b].replace(b"\t", b" ").split(b" ") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            phrases = [b" ".join(filter(None, p)).decode() for p in phrases]
-            arrays = [pa.array(c) for c in columns] + [pa.array([langs[o] for o in owners[at].tolist()], pa.string()), pa.array(phrases, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*_WORD_COLUMNS, "lang", "phrase"])
+            starts, ends, raw = text.words.starts[at].tolist(), text.words.ends[at + length - 1].tolist(), text.words.data.tobytes()
+            phrases = [raw[a:b].replace(b"\t", b" ").split(b" ") for a, b in zip(starts, ends, strict=True)]
+            phrases = pa.array([b" ".join(filter(None, p)).decode() for p in phrases], pa.string())
+            owners = pa.array([langs[o] for o in text.words.owners()[at].tolist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), owners, phrases], names=[*_WORD_COLUMNS, "lang", "phrase"])
 
     schema = ", ".join(f"{c} long" for c in _WORD_COLUMNS) + ", lang string, phrase string"
     return source.mapInArrow(find, schema).dropDuplicates(_WORD_COLUMNS)
@@ -341,10 +348,12 @@ def collocations(
 ) -> DataFrame:
     """The ``top`` phrases of each language by score, with all words of the language as ``n``."""
     source = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"))
-    counted = stored(count_pairs(source).filter(F.col("pair").isNull() | (F.col("n") >= min_count)), "frequent-pairs")
-    candidates = propose(source, frequent_pairs(counted, min_count)).withColumn("number", F.monotonically_increasing_id())
+    pairs = stored(frequent_runs(source, min_count), "frequent-pairs")
+    marks = mark(pairs)
+    marks |= mark(frequent_runs(source, min_count, marks))
+    candidates = propose(source, marks).withColumn("number", F.monotonically_increasing_id())
     counts = count_phrases(source, stored(candidates, "phrase-candidates"), trie_phrases)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = score_phrases(counts, min_count, absorbed_percent).withColumn("rank", F.row_number().over(order))
-    totals = counted.filter(F.col("pair").isNull()).select("lang", "n")
+    totals = pairs.filter(F.col("run").isNull()).select("lang", "n")
     return ranked.filter(F.col("rank") <= top).join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
