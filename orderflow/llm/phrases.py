@@ -37,8 +37,9 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 ABSORBED_PERCENT = 80
 TOP = 2000
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 250_000
 MARK_BITS = 26
+SEEN_BITS = 21
 HELD_HASHES = 2_000_000
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -151,7 +152,7 @@ def propose(source: DataFrame, marks: np.ndarray) -> DataFrame:
     shared = source.sparkSession.sparkContext.broadcast(marks)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        seen = np.zeros(1 << SEEN_BITS, np.uint64)  # the last phrase at each place; one that was displaced is proposed again
         for text, langs in _blocks(batches):
             h = text.hashes.view(np.uint64)
             single = np.zeros(len(h) + 1, bool)
@@ -165,8 +166,9 @@ def propose(source: DataFrame, marks: np.ndarray) -> DataFrame:
             parts.append((words, np.ones(len(words), np.int64), h[words]))
             at, length, total = (np.concatenate(x) for x in zip(*parts, strict=True))
             total, first = np.unique(total, return_index=True)
-            new = ~np.isin(total, seen)
-            seen = np.union1d(seen, total[new]) if len(seen) < HELD_HASHES else total
+            place = (total >> np.uint64(64 - SEEN_BITS)).astype(np.int64)
+            new = seen[place] != total
+            seen[place] = total
             at, length = at[first[new]], length[first[new]]
             if not len(at):
                 continue
