@@ -5,8 +5,9 @@ The corpus is read several times:
 1. *Marks.* Hashes of all neighbouring words are counted, and those that reach the
    minimum count are marked in a bitmap of fixed size. A phrase can only be frequent
    if all pairs within it are, so a second reading counts and marks only such longer ones.
-2. *Candidates.* Each task proposes the different phrases that are marked, with their
-   words. Some rare ones are among them, as hashes share bits, but no frequent one is missing.
+2. *Candidates.* Texts are dealt into many classes, and each frequent phrase is marked
+   together with one class that holds it. Only texts of that class propose the phrase, with
+   its words. Some rare ones are among them, as hashes share bits, but no frequent one is missing.
 3. *Counts.* Candidates form double-array tries of at most ``TRIE_PHRASES`` phrases
    each. A trie is broadcast and all text positions walk through it at the same
    time, one word further at each level. The states that they reach are counted and
@@ -22,6 +23,7 @@ count each time. Empty tables give no phrases. Words are told apart by 64-bit ha
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,9 +39,11 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 ABSORBED_PERCENT = 80
 TOP = 2000
-TRIE_PHRASES = 250_000
+TRIE_PHRASES = 2_000_000
 MARK_BITS = 26
-SEEN_BITS = 21
+RADIX_BITS = 8
+RADIX = 1 << RADIX_BITS
+CLASSES = 1 << 16
 HELD_HASHES = 2_000_000
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -48,11 +52,12 @@ _WORD_COLUMNS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 
 @dataclass
 class Text:
-    """Words of a block: hashes that hold the language, and how many further words of its piece follow each one."""
+    """Words of a block: hashes that hold the language, and how many further words of its piece follow each one, and the class of its text."""
 
     hashes: np.ndarray
     follow: np.ndarray
     words: bt.Words
+    classes: np.ndarray
 
 
 def read_block(texts: list[bytes], langs: list[str]) -> Text:
@@ -65,7 +70,8 @@ def read_block(texts: list[bytes], langs: list[str]) -> Text:
     ends = np.cumsum(bt.word_table(_PIECE_ENDS)[words.data] == 0)
     piece = ends[words.starts] if len(hashes) else np.zeros(0, np.int64)
     last = np.searchsorted(piece, piece, "right") - 1
-    return Text(hashes.view(np.int64), last - np.arange(len(hashes)), words)
+    classes = np.array([zlib.crc32(t) % CLASSES for t in texts], np.int32)[words.owners()]
+    return Text(hashes.view(np.int64), last - np.arange(len(hashes)), words, classes)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Text, list[str]]]:
@@ -80,6 +86,10 @@ def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[place >> 3] >> (place & 7) & 1).astype(bool)
 
 
+def with_class(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    return bt.mix(hashes + classes.astype(np.uint64))
+
+
 def runs(text: Text, marks: np.ndarray | None, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(length, first words, hashes) of all runs from two words on whose own shorter runs of up to ``known`` words are marked."""
     h = text.hashes.view(np.uint64)
@@ -95,7 +105,7 @@ def runs(text: Text, marks: np.ndarray | None, known: int) -> Iterator[tuple[int
 
 
 def frequent_runs(source: DataFrame, min_count: int, marks: np.ndarray | None = None) -> DataFrame:
-    """(lang, run, n) for hashes of frequent runs: of pairs, or of longer ones if ``marks`` tells the frequent pairs.
+    """(lang, run, n, class) for hashes of frequent runs: of pairs, or of longer ones if ``marks`` tells the frequent pairs.
 
     Beside pairs, a null ``run`` counts all words of ``lang``.
     """
@@ -104,20 +114,25 @@ def frequent_runs(source: DataFrame, min_count: int, marks: np.ndarray | None =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
         held: list[np.ndarray] = []
+        classes: list[np.ndarray] = []
         totals: dict[str, int] = {}
 
-        def rows(langs: list, hashes: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), hashes, pa.array(n, pa.int64())], names=["lang", "run", "n"])
+        def rows(langs: list, hashes: pa.Array, n: np.ndarray, of: pa.Array) -> pa.RecordBatch:
+            columns = [pa.array(langs, pa.string()), hashes, pa.array(n, pa.int64()), of]
+            return pa.RecordBatch.from_arrays(columns, names=["lang", "run", "n", "class"])
 
         def flush() -> pa.RecordBatch:
-            hashes, n = np.unique(np.concatenate(held), return_counts=True)
+            hashes, first, n = np.unique(np.concatenate(held), return_index=True, return_counts=True)
+            of = np.concatenate(classes)[first]
             held.clear()
-            return rows([None] * len(hashes), pa.array(hashes.view(np.int64)), n)
+            classes.clear()
+            return rows([None] * len(hashes), pa.array(hashes.view(np.int64)), n, pa.array(of))
 
         for text, langs in _blocks(batches):
-            for length, _, hashes in runs(text, marks, 2):
+            for length, at, hashes in runs(text, marks, 2):
                 if marks is None or length > 2:
                     held.append(hashes)
+                    classes.append(text.classes[at])
                 if marks is None:
                     break
             for lang, n in zip(langs, np.diff(text.words.bounds).tolist(), strict=True):
@@ -127,19 +142,26 @@ def frequent_runs(source: DataFrame, min_count: int, marks: np.ndarray | None =
         if held:
             yield flush()
         if marks is None:
-            yield rows(list(totals), pa.nulls(len(totals), pa.int64()), np.array(list(totals.values()), np.int64))
+            n = np.array(list(totals.values()), np.int64)
+            yield rows(list(totals), pa.nulls(len(totals), pa.int64()), n, pa.nulls(len(totals), pa.int32()))
 
-    counted = source.mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    runs_found = source.mapInArrow(count, "lang string, run long, n long, class int")
+    counted = runs_found.groupBy("lang", "run").agg(F.sum("n").alias("n"), F.min("class").alias("class"))
     return counted.filter(F.col("run").isNull() | (F.col("n") >= min_count))
 
 
 def mark(frequent: DataFrame) -> np.ndarray:
-    """A bitmap over the first ``MARK_BITS`` bits of the hashes of frequent runs."""
-    place = F.shiftrightunsigned("run", 64 - MARK_BITS) + 1
-    maps = (
-        frequent.filter(F.col("run").isNotNull())
-        .groupBy(F.bitmap_bucket_number(place).alias("number"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    """A bitmap over the first ``MARK_BITS`` bits of the hashes of frequent runs, alone and together with their class."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            run = batch.column(0).to_numpy().view(np.uint64)
+            both = np.concatenate([run, with_class(run, batch.column(1).to_numpy())])
+            yield pa.RecordBatch.from_arrays([pa.array((both >> np.uint64(64 - MARK_BITS)).astype(np.int64) + 1)], names=["place"])
+
+    places = frequent.filter(F.col("run").isNotNull()).select("run", "class").mapInArrow(hashes, "place long")
+    maps = places.groupBy(F.bitmap_bucket_number("place").alias("number")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
     out = np.zeros((1 << MARK_BITS) // 8, np.uint8)
     for number, bits in maps.toLocalIterator():
@@ -148,17 +170,16 @@ def mark(frequent: DataFrame) -> np.ndarray:
 
 
 def propose(source: DataFrame, marks: np.ndarray) -> DataFrame:
-    """(w1 to w4, lang, phrase): all different phrases that are marked with all their shorter runs, and their single words."""
+    """(w1 to w4, lang, phrase): all different phrases that are marked with their shorter runs, and the words of pairs."""
     shared = source.sparkSession.sparkContext.broadcast(marks)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << SEEN_BITS, np.uint64)  # the last phrase at each place; one that was displaced is proposed again
         for text, langs in _blocks(batches):
             h = text.hashes.view(np.uint64)
             single = np.zeros(len(h) + 1, bool)
             parts = []
             for length, at, total in runs(text, shared.value, MAX_WORDS):
-                good = is_marked(shared.value, total)
+                good = is_marked(shared.value, total) & is_marked(shared.value, with_class(total, text.classes[at]))
                 parts.append((at[good], np.full(good.sum(), length), total[good]))
                 if length == 2:
                     single[at[good]] = single[at[good] + 1] = True
@@ -166,10 +187,7 @@ def propose(source: DataFrame, marks: np.ndarray) -> DataFrame:
             parts.append((words, np.ones(len(words), np.int64), h[words]))
             at, length, total = (np.concatenate(x) for x in zip(*parts, strict=True))
             total, first = np.unique(total, return_index=True)
-            place = (total >> np.uint64(64 - SEEN_BITS)).astype(np.int64)
-            new = seen[place] != total
-            seen[place] = total
-            at, length = at[first[new]], length[first[new]]
+            at, length = at[first], length[first]
             if not len(at):
                 continue
             columns = [np.where(k < length, text.hashes[np.minimum(at + k, len(h) - 1)], 0) for k in range(MAX_WORDS)]
@@ -185,14 +203,15 @@ def propose(source: DataFrame, marks: np.ndarray) -> DataFrame:
 
 @dataclass
 class Trie:
-    """A double-array trie over word codes.
+    """A double-array trie over words written as ``digits`` numbers below ``RADIX``.
 
-    ``words`` are sorted word hashes; a word's code is its position plus 1, which is also
-    its state. From state s, code c leads to t = base[s] + c if check[t] == s.
+    ``words`` are sorted word hashes, and a word is written as its position among them.
+    From state s, digit d leads to t = base[s] + d if check[t] == s; state 0 is the root.
     ``phrase`` is the number of the phrase that ends in a state, or -1.
     """
 
     words: np.ndarray
+    digits: int
     base: np.ndarray
     check: np.ndarray
     phrase: np.ndarray
@@ -201,76 +220,75 @@ class Trie:
         """States that end a phrase, for all positions of the text, one level after the other."""
         if not len(self.words) or not len(text.hashes):
             return
-        place = np.minimum(np.searchsorted(self.words, text.hashes), len(self.words) - 1)
-        codes = np.where(self.words[place] == text.hashes, place + 1, 0)
-        at = np.flatnonzero(codes)
-        state = codes[at]
-        for level in range(1, MAX_WORDS + 1):
-            yield state[self.phrase[state] >= 0]
-            more = text.follow[at] >= level
+        numbers = np.minimum(np.searchsorted(self.words, text.hashes), len(self.words) - 1)
+        known = self.words[numbers] == text.hashes
+        at = np.arange(len(numbers))
+        state = np.zeros(len(at), np.int64)
+        for level in range(MAX_WORDS):
+            more = (text.follow[at] >= level) if level else known
+            more = more & known[np.minimum(at + level, len(known) - 1)]
             at, state = at[more], state[more]
-            code = codes[at + level]
-            after = self.base[state] + code
-            found = (code > 0) & (self.check[after] == state)
-            at, state = at[found], after[found]
+            number = numbers[at + level]
+            for k in reversed(range(self.digits)):
+                after = self.base[state] + (number >> k * RADIX_BITS) % RADIX
+                found = self.check[after] == state
+                at, number, state = at[found], number[found], after[found]
+            yield state[self.phrase[state] >= 0]
 
 
 def build_trie(phrases: np.ndarray, numbers: np.ndarray) -> Trie:
     """The trie of ``phrases``, rows of up to four word hashes filled up with 0."""
     words = np.unique(phrases[phrases != 0])
-    codes = np.where(phrases != 0, np.searchsorted(words, phrases) + 1, 0)
-    n_codes = len(words) + 1
-    # Nodes level by level: each is a parent node and a code.
-    node = codes[:, 0].copy()
-    parents, node_codes, count = [np.zeros(n_codes, np.int64)], [np.arange(n_codes)], n_codes
-    for k in range(1, phrases.shape[1]):
-        deep = np.flatnonzero(codes[:, k])
-        pairs, inverse = np.unique(node[deep] * n_codes + codes[deep, k], return_inverse=True)
-        parents.append(pairs // n_codes)
-        node_codes.append(pairs % n_codes)
-        node[deep] = count + inverse
-        count += len(pairs)
-    parent, code = np.concatenate(parents), np.concatenate(node_codes)
-    slots = _place_nodes(parent[n_codes:], code[n_codes:], n_codes, count)
-    slot = np.concatenate([np.arange(n_codes), slots])
-    size = int(slot.max(initial=0)) + n_codes + 1
+    digits = max(1, -(-(len(words) - 1).bit_length() // RADIX_BITS))
+    node = np.zeros(len(phrases), np.int64)
+    parents, symbols, count = [], [], 1
+    for k in range(phrases.shape[1]):
+        deep = np.flatnonzero(phrases[:, k])
+        number = np.searchsorted(words, phrases[deep, k])
+        for d in reversed(range(digits)):
+            pairs, inverse = np.unique(node[deep] * RADIX + (number >> d * RADIX_BITS) % RADIX, return_inverse=True)
+            parents.append(pairs // RADIX)
+            symbols.append(pairs % RADIX)
+            node[deep] = count + inverse
+            count += len(pairs)
+    parent, symbol = (np.concatenate(x) for x in (parents, symbols))
+    slot = np.concatenate([np.zeros(1, np.int64), _place_nodes(parent, symbol)])
+    size = int(slot.max()) + RADIX + 1
     base, check, phrase = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    base[slot[parent[n_codes:]]] = slots - code[n_codes:]
-    check[slots] = slot[parent[n_codes:]]
+    base[slot[parent]] = slot[1:] - symbol
+    check[slot[1:]] = slot[parent]
     phrase[slot[node]] = numbers
-    return Trie(words, base, check, phrase)
+    return Trie(words, digits, base, check, phrase)
 
 
-def _place_nodes(parent: np.ndarray, code: np.ndarray, first: int, count: int) -> np.ndarray:
-    """A slot from ``first`` on for each node, so that a parent's children lie as far apart as their codes.
+def _place_nodes(parent: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    """A slot from 1 on for each node, so that a parent's children lie as far apart as their symbols.
 
-    Parents try places in rounds, those with many children first; whoever meets a taken slot tries again.
+    Parents with many children choose first. Whoever meets a taken slot tries again, and at last gets new room at the end.
     """
     r = np.random.default_rng(0)
-    room = first + 3 * count
-    taken = np.zeros(room + first, bool)
+    _, owner, children = np.unique(parent, return_inverse=True, return_counts=True)
+    taken = np.zeros(2 * len(parent) + 2 * RADIX, bool)
     slots = np.zeros(len(parent), np.int64)
-    owners, owner, children = np.unique(parent, return_inverse=True, return_counts=True)
-    rank = np.argsort(-children, kind="stable")
-    start = 0
-    while start < len(rank):
-        # Few large families at a time, many small ones.
-        group = rank[start : start + max(1, 200_000 // int(children[rank[start]]) ** 2)]
-        start += len(group)
-        waiting = np.zeros(len(owners), bool)
-        waiting[group] = True
-        while (nodes := np.flatnonzero(waiting[owner])).size:
-            lowest = first + r.integers(0, room - first, len(owners))
-            tried = lowest[owner[nodes]] + code[nodes]
+    for least in (64, 16, 4, 1):
+        nodes = np.flatnonzero((children[owner] >= least) & (slots == 0))
+        for _ in range(30):
+            tried = r.integers(1, len(taken) - RADIX, len(children))[owner[nodes]] + symbol[nodes]
             order = np.argsort(tried, kind="stable")
-            again = np.zeros(len(nodes), bool)
-            again[order[1:]] = tried[order[1:]] == tried[order[:-1]]
-            failed = np.zeros(len(owners), bool)
-            failed[owner[nodes[again | taken[tried]]]] = True
-            done = ~failed[owner[nodes]]
-            slots[nodes[done]] = tried[done]
-            taken[tried[done]] = True
-            waiting &= failed
+            clash = taken[tried]
+            clash[order[1:]] |= tried[order[1:]] == tried[order[:-1]]
+            failed = np.zeros(len(children), bool)
+            failed[owner[nodes[clash]]] = True
+            again = failed[owner[nodes]]
+            slots[nodes[~again]] = tried[~again]
+            taken[tried[~again]] = True
+            nodes = nodes[again]
+            if not len(nodes):
+                break
+        families, place = np.unique(owner[nodes], return_inverse=True)
+        slots[nodes] = len(taken) + place * RADIX + symbol[nodes]
+        taken = np.concatenate([taken, np.zeros(len(families) * RADIX, bool)])
+        taken[slots[nodes]] = True
     return slots
 
 
@@ -280,9 +298,13 @@ def count_phrases(source: DataFrame, candidates: DataFrame, trie_phrases: int =
     shard = F.pmod(F.xxhash64(*_WORD_COLUMNS), F.lit(shards))
     out = None
     for i in range(shards):
-        rows = candidates.filter(shard == i).select(*_WORD_COLUMNS, "number").toPandas()
-        numbers = rows["number"].to_numpy(np.int64)
-        trie = build_trie(rows[_WORD_COLUMNS].to_numpy(np.int64), np.arange(len(rows), dtype=np.int32))
+        rows = candidates.filter(shard == i).select(*_WORD_COLUMNS, "number").toArrow()
+        numbers = rows.column("number").to_numpy()
+        phrases = np.empty((len(numbers), MAX_WORDS), np.int64)
+        for k, name in enumerate(_WORD_COLUMNS):
+            phrases[:, k] = rows.column(name).to_numpy()
+        del rows
+        trie = build_trie(phrases, np.arange(len(numbers), dtype=np.int32))
         found = stored(_trie_counts(source, trie, numbers), "phrase-counts")
         out = found if out is None else out.unionByName(found)
     return candidates.join(out, "number")

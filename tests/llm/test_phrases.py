@@ -64,7 +64,7 @@ def test_trie_holds_exactly_its_phrases():
     table = np.array([x + (0,) * (4 - len(x)) for x in sorted(rows)], np.int64)
     trie = phrases.build_trie(table, np.arange(len(table), dtype=np.int32))
     hashes = r.integers(1, 70, 5000)
-    text = phrases.Text(hashes, np.arange(5000)[::-1], None)
+    text = phrases.Text(hashes, np.arange(5000)[::-1], None, None)
     found = Counter(trie.phrase[np.concatenate(list(trie.walk(text)))].tolist())
     expected = Counter(tuple(hashes[i : i + k].tolist()) for k in range(1, 5) for i in range(5001 - k))
     assert found == {i: expected[x] for i, x in enumerate(sorted(rows)) if expected[x]}
