@@ -57,3 +57,18 @@ class IngestOptions:
         missing = [n for n in names if not getattr(self, n)]
         if missing:
             raise ValueError("missing required option(s): " + ", ".join(missing))
+
+    def checked(self) -> IngestOptions:
+        """These options, or an error that names all values that no job can run with."""
+        export = self.export
+        bad = {
+            "window_minutes": export.window_minutes < 1,
+            "shards": export.shards < 1,
+            "delay_seconds": export.delay_seconds < 0,
+            "allowed_lateness_seconds": export.allowed_lateness_seconds < 0,
+            "dedup_horizon_minutes": self.dedup_horizon_minutes < 0,
+            "id_attribute": not self.id_attribute,
+        }
+        if any(bad.values()):
+            raise ValueError("options out of range: " + ", ".join(n for n, is_bad in bad.items() if is_bad))
+        return self

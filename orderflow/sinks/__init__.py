@@ -99,8 +99,11 @@ def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> No
 
     Rows need window_start, shard, pane and the five order fields. One task
     writes each (window, shard, pane), so each folder gets one file and no
-    file is empty.
+    file is empty. The number of tasks is fixed, as time goes into the number of
+    files and few bytes would otherwise be put together into one task.
     """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     labelled = rows.select(
         window_label(F.col("window_start")).alias("window"),
         "shard",
@@ -108,7 +111,7 @@ def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> No
         *[F.col(c).alias(label) for c, label in zip(CSV_FIELDS, CSV_HEADER_LABELS)],
     )
     (
-        labelled.repartition("window", "shard", "pane")
+        labelled.repartition(tasks, "window", "shard", "pane")
         .write.mode(mode)
         .partitionBy("window", "shard", "pane")
         .option("header", True)

@@ -1,45 +1,48 @@
 """The ingest job on a stream, as checkpointed Structured Streaming queries.
 
-* **land**: read deliveries, drop redeliveries within the dedup horizon
-  (keyed state on message id, bounded by an arrival-time watermark), decode,
-  route, and in ``foreachBatch`` land the batch, append stored orders to the
-  table and publish dead letters. Landed batches and dead letters are
-  written under the batch id and skipped or replaced on replay, so a restart
-  never duplicates them; the table append is at-least-once, like an INSERT.
-* **export**: read landed rows as a stream, set the event-time watermark, cut
-  count-or-delay panes per (window, shard) with processing-time timeouts and
-  write CSV files per batch, window, shard and pane; rows of a window the
-  watermark had closed are logged as late instead.
-* running reports (window totals, failure counters, failure rate) are
-  streaming aggregations over the landed stream, written each micro-batch.
+* **land**: read deliveries, drop redeliveries within the dedup horizon, decode,
+  route, and land the batch; then append stored orders to the table, publish dead
+  letters and both failure counters.
+* **export**: read landed rows as a stream, log rows as late whose window the
+  watermark has closed, buffer the others per (window, shard), and write a CSV file
+  for each group that holds enough rows or has waited for the delay.
+* running reports (window totals, failure rate) are streaming aggregations over
+  the landed stream, written each micro-batch.
+
+What a later micro-batch has to know, kept ids and open panes, is a table in the
+job's folder with a part for each batch. A batch reads the parts of earlier batches
+only and replaces its own, so one that is run again after a stop gives the same
+result. Only the append to the SQL table is at-least-once, like an INSERT.
 """
 
 from __future__ import annotations
 
+import logging
 import time
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from orderflow.config import IngestOptions, MINUTE_US
+from orderflow.config import DAY_US, ExportOptions, IngestOptions, MINUTE_US
 from orderflow.functions.text import csv_line
-from orderflow.operators.orders import decode_orders, route_orders, to_table_rows
+from orderflow.operators.orders import decode_orders, route_orders, to_table_rows, with_payload
 from orderflow.plans.dead_letters import failure_documents
 from orderflow.plans.pipeline import add_window_and_shard
-from orderflow.schema import FAILED_COUNTER, ORDER_FIELDS, QUARANTINED, REJECTED, STORED, UNDECODABLE, VALIDATION_FAILED_COUNTER
+from orderflow.schema import FAILED_COUNTER, ID_ATTRIBUTE, ORDER_FIELDS, QUARANTINED, REJECTED, STORED, UNDECODABLE, VALIDATION_FAILED_COUNTER
 from orderflow.session import is_folder, new_run_dir, path_exists
 from orderflow.sinks import OrderTable, dead_letter_documents, write_windowed_csv
-from orderflow.sources.messages import read_envelope_stream, stage_deliveries, table_path
-from orderflow.streaming.stateful import PANE_STATE, dedup_state, pane_state
+from orderflow.sources.messages import read_envelope_stream, read_table, stage_deliveries, table_path
+from orderflow.streaming.state import keep_new_deliveries, panes_after
 
 LANDED_STREAM_COLUMNS = (
     "message_id", "delivery_id", "publish_id", "message_key", "payload", "event_time", "arrival_time",
     *ORDER_FIELDS, "error", "violations", "outcome", "stored_model", "window_start", "shard",
 )
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,20 +57,6 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-EXPORT_FILES_PER_TRIGGER = 8
-
-
-def dedup_stream(envelopes: DataFrame, horizon_minutes: float = 10.0) -> DataFrame:
-    """Drop a delivery when the last kept delivery of its id arrived at most the horizon earlier."""
-    horizon_us = int(horizon_minutes * MINUTE_US)
-    with_us = envelopes.withColumn("arrival_us", F.unix_micros("arrival_time"))
-    watermarked = with_us.withWatermark("arrival_time", f"{horizon_us // 1_000_000} seconds")
-    kept = watermarked.groupBy("message_id").applyInPandasWithState(
-        dedup_state(horizon_us), with_us.schema, "last long", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return kept.drop("arrival_us")
-
-
 def _source(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """A table file is read through its folder with a file filter; a folder of part files is read whole."""
     if source.endswith(".parquet") and not is_folder(spark, source):
@@ -76,19 +65,25 @@ def _source(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return source, None
 
 
-def routed_stream(
+def envelope_stream(
     spark: SparkSession, source: str | DataFrame, options: IngestOptions, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Routed messages of a message table, or of any streaming DataFrame with the envelope columns."""
+    """The envelopes of a message table or folder, or any streaming DataFrame that has their columns."""
     if isinstance(source, DataFrame):
-        env = source
-    else:
-        folder, glob = _source(spark, source)
-        env = read_envelope_stream(spark, folder, options.id_attribute, max_files_per_trigger, glob)
-    # decoding before the keyed dedup keeps the Arrow UDF off the state operator's output
-    decoded = decode_orders(env)
-    kept = dedup_stream(decoded, options.dedup_horizon_minutes).filter(F.col("payload").isNotNull())
-    return add_window_and_shard(route_orders(kept), options.export).select(*LANDED_STREAM_COLUMNS)
+        return source
+    folder, glob = _source(spark, source)
+    return read_envelope_stream(spark, folder, options.id_attribute, max_files_per_trigger, glob)
+
+
+def publish_counters(spark: SparkSession, folder: str, batch_id: int, new: dict[str, int]) -> dict[str, int]:
+    """Add a batch's failures to the totals after the batch before; returns the totals."""
+    before = f"{folder}/batch_id={batch_id - 1}"
+    total = {r["counter"]: r["value"] for r in spark.read.parquet(before).collect()} if path_exists(spark, before) else {}
+    total = {name: total.get(name, 0) + new.get(name, 0) for name in (VALIDATION_FAILED_COUNTER, FAILED_COUNTER)}
+    rows = spark.createDataFrame(list(total.items()), "counter string, value long")
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    log.info("after batch %d: %s", batch_id, total)
+    return total
 
 
 def start_land(
@@ -97,36 +92,44 @@ def start_land(
     paths: StreamPaths,
     options: IngestOptions | None = None,
     max_files_per_trigger: int | None = None,
-    fail_in_batch: int | None = None,
     trigger: dict | None = None,
+    after_step: Callable[[str, int], None] | None = None,
 ):
-    """Start the land query.
+    """Start the land query; options that are not valid are refused before anything is read.
 
     ``trigger`` holds the arguments of the stream's trigger, e.g. ``{"processingTime": "10 seconds"}``
-    for a job that keeps running; by default the query ends once all available input is landed.
-    ``fail_in_batch`` stops it mid-write, for recovery drills.
+    for a job that keeps running until its query is stopped; by default the query ends once all
+    available input is landed. ``after_step`` is told each finished step of a batch by name.
     """
-    options = options or IngestOptions()
+    options = (options or IngestOptions()).checked()
     table = OrderTable(options.order_table or paths.order_details, options.jdbc_table, options.jdbc_properties)
+    done = after_step or (lambda step, batch_id: None)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         landed_path = f"{paths.landed}/batch_id={batch_id}"
-        if path_exists(spark, f"{landed_path}/_SUCCESS"):
-            # landed by an earlier attempt: run the batch anyway so its state commits, but keep those files
-            batch.write.mode("overwrite").parquet(f"{paths.replayed}/batch_id={batch_id}/attempt={time.time_ns()}")
-        else:
-            batch.write.mode("overwrite").parquet(landed_path)
+        if not path_exists(spark, f"{landed_path}/_SUCCESS"):
+            kept = keep_new_deliveries(batch, paths.kept_ids, batch_id, int(options.dedup_horizon_minutes * MINUTE_US))
+            routed = route_orders(decode_orders(kept.filter(F.col("payload").isNotNull())))
+            landed = add_window_and_shard(routed, options.export).select(*LANDED_STREAM_COLUMNS)
+            landed.write.mode("overwrite").parquet(landed_path)
+        done("land", batch_id)
         landed = spark.read.parquet(landed_path)
         table.append(to_table_rows(landed.filter(F.col("outcome") == STORED)))
-        if fail_in_batch is not None and batch_id == fail_in_batch:
-            raise RuntimeError(f"stopped in batch {batch_id}")
-        docs = failure_documents(landed.filter(F.col("outcome") != STORED))
-        dead_letter_documents(docs, F.col("body")).write.mode("overwrite").parquet(
+        done("store", batch_id)
+        counts = Observation()
+        failed = landed.filter(F.col("outcome") != STORED).observe(
+            counts,
+            F.count_if(F.col("outcome") == REJECTED).alias(VALIDATION_FAILED_COUNTER),
+            F.count_if(F.col("outcome") != REJECTED).alias(FAILED_COUNTER),
+        )
+        dead_letter_documents(failure_documents(failed), F.col("body")).write.mode("overwrite").parquet(
             f"{options.dead_letters or paths.dead_letters}/batch_id={batch_id}"
         )
+        publish_counters(spark, paths.counters, batch_id, counts.get)
+        done("publish", batch_id)
 
     writer = (
-        routed_stream(spark, source, options, max_files_per_trigger)
+        envelope_stream(spark, source, options, max_files_per_trigger)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", paths.land_checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -145,109 +148,104 @@ def landed_stream(spark: SparkSession, paths: StreamPaths, max_files_per_trigger
     return reader.parquet(paths.landed)
 
 
-def start_export(spark: SparkSession, paths: StreamPaths, options: IngestOptions | None = None, trigger_seconds: int = 2):
-    """Start the export query: event-time watermark, processing-time panes, CSV per batch."""
-    options = options or IngestOptions()
-    export = options.export
-    carry = [*ORDER_FIELDS, "line"]
-    rows = (
-        landed_stream(spark, paths, max_files_per_trigger=EXPORT_FILES_PER_TRIGGER)
-        .filter(F.col("outcome") != UNDECODABLE)
-        .withColumn("line", csv_line())
-        .withColumn("arrival_us", F.unix_micros("arrival_time"))
-        .withWatermark("event_time", f"{int(export.watermark_delay_seconds)} seconds")
-        .select("message_id", "arrival_us", *carry, "window_start", "shard", "event_time")
-    )
-    out_schema = T.StructType(
-        [rows.schema[c] for c in ("message_id", "arrival_us", *carry, "window_start", "shard")]
-        + [
-            T.StructField("pane", T.LongType()),
-            T.StructField("pane_size", T.LongType()),
-            T.StructField("kind", T.StringType()),
-        ]
-    )
-    panes = rows.groupBy("window_start", "shard").applyInPandasWithState(
-        pane_state(
-            export.count_trigger,
-            export.delay_us // 1000,
-            export.window_us // 1000,
-            int(export.allowed_lateness_seconds * 1000),
-            carry,
-        ),
-        out_schema,
-        PANE_STATE,
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
+@dataclass
+class Export:
+    """A running export query and how many rows its batches have written, logged late and left open."""
+
+    query: object
+    counts: dict[str, int] = field(default_factory=dict)
+
+
+def start_export(
+    spark: SparkSession,
+    paths: StreamPaths,
+    options: IngestOptions | None = None,
+    trigger_seconds: float = 5,
+    max_files_per_trigger: int | None = None,
+    after_step: Callable[[str, int], None] | None = None,
+) -> Export:
+    """Start the export query, which runs until it is stopped.
+
+    A clock beside the landed rows starts a batch at every trigger, so that an open pane
+    is written when its delay is up even if no rows arrive.
+    """
+    options = (options or IngestOptions()).checked()
+    columns = ["message_id", "event_time", "arrival_time", "window_start", "shard", *ORDER_FIELDS]
+    rows = landed_stream(spark, paths, max_files_per_trigger).filter(F.col("outcome") != UNDECODABLE).select(*columns)
+    clock = spark.readStream.format("rate").load().select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema))
+    export = Export(None, _export_counts(spark, paths))
+    done = after_step or (lambda step, batch_id: None)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         part = f"{paths.export_rows}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(part)
-        written = spark.read.parquet(part)
-        write_windowed_csv(
-            written.filter(F.col("kind") == "row").withColumn("pane", F.col("pane").cast("int")),
-            f"{paths.csv}/batch_id={batch_id}",
-            mode="overwrite",
-        )
-
-    writer = (
-        panes.writeStream.foreachBatch(sink)
+        new = batch.filter(F.col("message_id").isNotNull()).withColumn("line", csv_line())
+        panes_after(new, paths.export_rows, batch_id, options.export).write.mode("overwrite").partitionBy("kind").parquet(part)
+        done("panes", batch_id)
+        sizes = {}
+        if path_exists(spark, f"{part}/kind=row"):
+            write_windowed_csv(spark.read.parquet(f"{part}/kind=row"), f"{paths.csv}/batch_id={batch_id}", mode="overwrite")
+        for kind in ("row", "late", "open"):
+            found = path_exists(spark, f"{part}/kind={kind}")
+            sizes[kind] = spark.read.parquet(f"{part}/kind={kind}").count() if found else 0
+        for kind in ("row", "late"):
+            export.counts[kind] += sizes[kind]
+        export.counts["open"] = sizes["open"]
+        done("files", batch_id)
+
+    export.query = (
+        rows.unionByName(clock)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", paths.export_checkpoint)
-        .trigger(processingTime=f"{trigger_seconds} seconds")
+        .trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
+        .start()
     )
-    return writer.start()
+    return export
+
+
+def _export_counts(spark: SparkSession, paths: StreamPaths) -> dict[str, int]:
+    """Rows that earlier runs of the export finished, without those of a batch that may be run again."""
+    counts = {"row": 0, "late": 0, "open": 0}
+    commits = f"{paths.export_checkpoint}/commits"
+    if path_exists(spark, commits):
+        done = [int(r[0]) for r in spark.read.format("binaryFile").load(commits).select(F.element_at(F.split("path", "/"), -1)).collect()]
+        rows = spark.read.parquet(paths.export_rows).filter(F.col("batch_id").isin(done) & F.col("kind").isin("row", "late"))
+        counts |= {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
+    return counts
 
 
 def run_export_until_flushed(
-    spark: SparkSession, paths: StreamPaths, options: IngestOptions | None = None, idle_seconds: float = 600.0
+    spark: SparkSession, paths: StreamPaths, options: IngestOptions | None = None, idle_seconds: float = 600.0, **start
 ) -> None:
-    """Run the export until every landed decodable message is in a CSV file or logged late, then stop.
+    """Run the export until every landed decodable message is in a CSV file or logged late, then stop it.
 
-    Processing-time timeouts keep such a query running empty batches, so it
-    is stopped once its output is complete. A failure of the query is raised,
-    and so is an export that finishes no batch for ``idle_seconds`` with rows missing.
+    A failure of the query is raised, and so is an export that finishes no row for ``idle_seconds``.
     """
-    options = options or IngestOptions()
-    query = start_export(spark, paths, options)
+    expected = spark.read.parquet(paths.landed).filter(F.col("outcome") != UNDECODABLE).count()
+    export = start_export(spark, paths, options, trigger_seconds=1, **start)
     try:
-        time.sleep(options.export.delay_seconds)
-        batches, last_change = 0, time.time()
-        while query.isActive and not _no_open_panes(spark, paths):
-            time.sleep(5)
-            if (n := _committed_batches(spark, paths)) != batches:
-                batches, last_change = n, time.time()
-            elif time.time() - last_change > idle_seconds and not query.status.get("isTriggerActive"):
-                raise RuntimeError(f"the export stands still after {n} batches with rows missing")
-        # stop between triggers, so no batch is cut off half-written
-        while query.isActive and query.status.get("isTriggerActive"):
-            time.sleep(0.2)
-        if query.exception():
-            raise query.exception()
+        wait_until_exported(export, expected, idle_seconds)
     finally:
-        query.stop()
+        export.query.stop()
 
 
-def _no_open_panes(spark: SparkSession, paths: StreamPaths) -> bool:
-    if not path_exists(spark, f"{paths.export_rows}/batch_id=0/_SUCCESS"):
-        return False
-    exported = spark.read.parquet(paths.export_rows).select("message_id").distinct().count()
-    landed = (
-        spark.read.parquet(paths.landed).filter(F.col("outcome") != UNDECODABLE).select("message_id").distinct().count()
-    )
-    return exported >= landed and _csv_complete(spark, paths)
-
+def wait_until_exported(export: Export, expected: int, idle_seconds: float = 600.0) -> None:
+    """Wait until the export has written or logged ``expected`` rows and is between two batches."""
+    last, since = -1, time.monotonic()
+    while (finished := export.counts["row"] + export.counts["late"]) < expected and export.query.isActive:
+        if finished != last:
+            last, since = finished, time.monotonic()
+        elif time.monotonic() - since > idle_seconds:
+            raise RuntimeError(f"the export stands still after {finished} of {expected} rows")
+        time.sleep(0.2)
+    if export.query.exception():
+        raise export.query.exception()
+    while export.query.isActive and export.query.status.get("isTriggerActive"):
+        time.sleep(0.05)
 
-def _committed_batches(spark: SparkSession, paths: StreamPaths) -> int:
-    """Number of batches with exported rows."""
-    if not path_exists(spark, f"{paths.export_rows}/batch_id=0/_SUCCESS"):
-        return 0
-    return spark.read.parquet(paths.export_rows).select("batch_id").distinct().count()
 
-
-def _csv_complete(spark: SparkSession, paths: StreamPaths) -> bool:
-    """Whether every exported batch has its CSV files committed."""
-    batches = spark.read.parquet(paths.export_rows).select("batch_id").distinct().collect()
-    return all(path_exists(spark, f"{paths.csv}/batch_id={r[0]}/_SUCCESS") for r in batches)
+def exported_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Rows that the export has written or logged late (``kind`` is 'row' or 'late')."""
+    return spark.read.parquet(paths.export_rows).filter(F.col("kind").isin("row", "late"))
 
 
 def ingest_stream(spark: SparkSession, source: str, paths: StreamPaths, options: IngestOptions | None = None,
@@ -256,14 +254,14 @@ def ingest_stream(spark: SparkSession, source: str, paths: StreamPaths, options:
     query = start_land(spark, source, paths, options, max_files_per_trigger)
     query.awaitTermination()
     if export:
-        run_export_until_flushed(spark, paths, options)
+        run_export_until_flushed(spark, paths, options, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(paths.landed)
 
 
 def ingest_order_stream(spark: SparkSession, folder: str, export: bool = True) -> DataFrame:
     """The ingest job run on the message table read as a stream; one row per kept delivery.
 
-    The land query stores orders and publishes dead letters; ``export`` also
+    The land query stores orders and publishes dead letters and counters; ``export`` also
     runs the streaming CSV export afterwards.
     """
     paths = StreamPaths(new_run_dir(spark, "stream"))
@@ -274,14 +272,16 @@ def ingest_order_stream(spark: SparkSession, folder: str, export: bool = True) -
 def stream_dedup_messages(spark: SparkSession, folder: str, horizon_minutes: float = 10.0) -> DataFrame:
     """Deliveries kept by the streaming dedup with a bounded horizon."""
     paths = StreamPaths(new_run_dir(spark, "stream-dedup"))
-    source, glob = _source(spark, table_path(folder, "order_messages"))
-    env = read_envelope_stream(spark, source, file_glob=glob)
-    kept = dedup_stream(env, horizon_minutes).select("delivery_id", "message_id", "arrival_time")
-    writer = kept.writeStream.format("parquet").option("path", paths.kept).option(
-        "checkpointLocation", paths.dedup_checkpoint
-    ).trigger(availableNow=True)
-    writer.start().awaitTermination()
-    return spark.read.parquet(paths.kept)
+    horizon_us = int(horizon_minutes * MINUTE_US)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        kept = keep_new_deliveries(batch, paths.kept_ids, batch_id, horizon_us)
+        kept.select("delivery_id", "message_id", "arrival_time").write.mode("overwrite").parquet(f"{paths.kept}/batch_id={batch_id}")
+
+    envelopes = envelope_stream(spark, table_path(folder, "order_messages"), IngestOptions())
+    writer = envelopes.writeStream.foreachBatch(sink).option("checkpointLocation", paths.dedup_checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(paths.kept).drop("batch_id")
 
 
 def _run_aggregate(spark: SparkSession, paths: StreamPaths, name: str, agg: DataFrame, mode: str) -> DataFrame:
@@ -316,16 +316,9 @@ def stream_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_failure_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The two failure counters as running totals, published after every micro-batch."""
-    paths = _landed_for(spark, folder, "stream-metrics")
-    outcome = F.col("outcome")
-    agg = landed_stream(spark, paths).agg(
-        F.count_if(outcome == REJECTED).cast("long").alias("v"),
-        F.count_if(outcome.isin(UNDECODABLE, QUARANTINED)).cast("long").alias("f"),
-    )
-    updates = _run_aggregate(spark, paths, "metrics", agg, "complete")
-    last = updates.orderBy(F.col("batch_id").desc()).limit(1)
-    return last.selectExpr(f"stack(2, '{VALIDATION_FAILED_COUNTER}', v, '{FAILED_COUNTER}', f) as (counter, value)")
+    """The two failure counters as published after the last micro-batch."""
+    counters = spark.read.parquet(_landed_for(spark, folder, "stream-metrics").counters)
+    return counters.groupBy("counter").agg(F.max_by("value", "batch_id").alias("value"))
 
 
 def stream_failure_rate_by_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,20 +333,41 @@ def stream_failure_rate_by_window(spark: SparkSession, folder: str) -> DataFrame
     return latest.select("window_start", "v.messages", "v.failed", (F.col("v.failed") / F.col("v.messages")).alias("rate"))
 
 
+class StopDrill(Exception):
+    """Raised within a batch to stop a query on purpose."""
+
+
+def stop_after(step: str, batch_id: int) -> Callable[[str, int], None]:
+    """An ``after_step`` that stops the query once ``step`` of a batch is done, with its later steps missing."""
+
+    def check(done: str, at: int) -> None:
+        if (done, at) == (step, batch_id):
+            raise StopDrill(f"stopped after {done} in batch {at}")
+
+    return check
+
+
+def wait_for_stop(query) -> None:
+    """Wait until a query has ended by a drill; any other failure is raised."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as e:
+        if "StopDrill" not in str(e):
+            raise
+
+
 def restart_ingest_after_stop(spark: SparkSession, folder: str, files: int = 6, stop_in_batch: int = 2) -> DataFrame:
-    """Stop the streaming ingest mid-write, restart it from its checkpoint and finish; returns landed rows."""
+    """Stop the land and export queries mid-write, restart each from its checkpoint and finish; returns landed rows."""
     paths = StreamPaths(new_run_dir(spark, "stream-restart"))
     stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, files)
-    first = start_land(spark, paths.feed, paths, max_files_per_trigger=1, fail_in_batch=stop_in_batch)
-    try:
-        first.awaitTermination()
-    except StreamingQueryException:
-        pass  # the drill stops the query mid-batch on purpose
-    landed = ingest_stream(spark, paths.feed, paths, max_files_per_trigger=1, export=False)
-    return landed.select("message_id", "delivery_id", "outcome", "window_start", "shard")
+    wait_for_stop(start_land(spark, paths.feed, paths, max_files_per_trigger=1, after_step=stop_after("store", stop_in_batch)))
+    start_land(spark, paths.feed, paths, max_files_per_trigger=1).awaitTermination()
+    wait_for_stop(start_export(spark, paths, max_files_per_trigger=2, after_step=stop_after("panes", 1)).query)
+    run_export_until_flushed(spark, paths, max_files_per_trigger=2)
+    return spark.read.parquet(paths.landed).select("message_id", "delivery_id", "outcome", "window_start", "shard")
 
 
-def _export_rows(spark: SparkSession, folder: str, name: str, files: int = 12) -> DataFrame:
+def _export_rows(spark: SparkSession, folder: str, name: str, files: int = 8) -> DataFrame:
     """Run land and export on the table replayed in delivery order, one file per micro-batch.
 
     Batches then follow arrival time as on a queue, so the event-time
@@ -362,7 +376,7 @@ def _export_rows(spark: SparkSession, folder: str, name: str, files: int = 12) -
     paths = StreamPaths(new_run_dir(spark, name))
     stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, files)
     ingest_stream(spark, paths.feed, paths, max_files_per_trigger=1)
-    return spark.read.parquet(paths.export_rows)
+    return exported_rows(spark, paths)
 
 
 def stream_late_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +390,52 @@ def stream_late_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_pane_export(spark: SparkSession, folder: str) -> DataFrame:
     """Rows exported by the streaming CSV export, with the processing-time pane each was written in."""
     rows = _export_rows(spark, folder, "stream-panes")
-    return rows.filter(F.col("kind") == "row").select(
-        "message_id", "window_start", "shard", F.col("pane").cast("int"), F.col("pane_size").cast("int"), "line"
+    return rows.filter(F.col("kind") == "row").select("message_id", "window_start", "shard", "pane", "pane_size", "line")
+
+
+def backfill_into_running_ingest(spark: SparkSession, folder: str, files: int = 4) -> DataFrame:
+    """Send all store records through the running ingest as a second producer; one row per kept delivery.
+
+    The land and export queries start once, take the queue's messages, then the records, and
+    end when told to. Records arrive over 10 minutes after the last message, so that no message
+    hides them, and within 10 minutes of each other, so that of each id the first one is kept.
+    """
+    paths = StreamPaths(new_run_dir(spark, "stream-backfill"))
+    options = IngestOptions(export=ExportOptions(window_minutes=DAY_US // MINUTE_US))
+    queue = read_table(spark, folder, "order_messages")
+    stage_deliveries(queue, paths.feed, files)
+    last = queue.agg(F.max("delivery_id").alias("id"), F.max("arrival_time").alias("time")).first()
+    land = start_land(spark, paths.feed, paths, options, trigger={"processingTime": "1 second"})
+    export = None
+    try:
+        land.processAllAvailable()
+        export = start_export(spark, paths, options, trigger_seconds=1)
+        records_as_deliveries(read_table(spark, folder, "order_records"), last["id"], last["time"]).write.mode("append").parquet(paths.feed)
+        land.processAllAvailable()
+        landed = spark.read.parquet(paths.landed)
+        wait_until_exported(export, landed.filter(F.col("outcome") != UNDECODABLE).count())
+    finally:
+        for query in (land, export and export.query):
+            if query:
+                query.stop()
+    queued = F.col("delivery_id") <= last["id"]
+    return landed.select(
+        F.when(queued, "queue").otherwise("backfill").alias("source"), "message_id",
+        F.when(queued, F.col("delivery_id")).alias("delivery_id"), "outcome", "stored_model",
+    )
+
+
+def records_as_deliveries(records: DataFrame, last_id: int, last_time) -> DataFrame:
+    """Store records as deliveries after the last one of the queue; copies of an id follow the order in which one is kept."""
+    order = [F.asc_nulls_last("event_time"), *(F.asc_nulls_first(c) for c in (*ORDER_FIELDS, "batch_name"))]
+    copy = F.row_number().over(Window.partitionBy("message_id").orderBy(*order))
+    ranked = with_payload(records.withColumn("copy", copy))
+    number = F.lit(last_id + 1) + F.shiftleft(F.col("copy").cast("long"), 44) + F.monotonically_increasing_id()
+    arrival = F.lit(last_time) + F.expr("INTERVAL 11 MINUTES") + F.make_dt_interval(secs=F.least(F.col("copy"), F.lit(500)))
+    return ranked.select(
+        number.alias("delivery_id"),
+        F.concat(F.lit("backfill-"), number.cast("string")).alias("publish_id"),
+        F.lit("backfill").alias("message_key"),
+        F.array(F.struct(F.lit(ID_ATTRIBUTE).alias("key"), F.col("message_id").alias("value"))).alias("attributes"),
+        "payload", "event_time", arrival.alias("arrival_time"),
     )

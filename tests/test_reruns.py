@@ -48,7 +48,7 @@ def test_rerun_completes_a_failed_sink_and_adds_nothing_else(spark, small_folder
         ingest.run_batch(spark, options)
         assert spark.read.parquet(f"{run}/table").count() == stored > 0
         assert spark.read.parquet(f"{run}/dead").count() == len(outcomes) - stored
-        lines = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/export/orders")
+        lines = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/export/landed_run=*/orders")
         assert decodable * 0.9 < lines.count() <= decodable
 
 
@@ -64,7 +64,7 @@ def test_streaming_export_of_a_folder_table_is_complete(spark, small_folder):
     paths = jobs.StreamPaths(new_run_dir(spark, "stream-export"))
     landed = jobs.ingest_stream(spark, f"{small_folder}/order_messages.parquet", paths)
     decodable = {r.message_id for r in landed.filter("outcome != 'undecodable'").collect()}
-    exported = spark.read.parquet(paths.export_rows)
+    exported = jobs.exported_rows(spark, paths)
     assert {r.message_id for r in exported.collect()} == decodable
     groups = exported.filter("kind = 'row'").select("batch_id", "window_start", "shard", "pane").distinct().count()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(paths.csv)
@@ -93,3 +93,14 @@ def test_milliseconds_may_exceed_a_second(spark):
     found = frame.select(F.unix_millis(parse_failed_at(F.col("t"))).alias("t")).collect()
     start = int(dt.datetime(2026, 3, 4, 10, 11, tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert [r.t for r in found] == [start + 59_000 + 1795, start - 3_600_000 + 12_179, None]
+
+
+def test_every_sink_is_complete_after_one_failed(spark, small_folder):
+    found = [
+        sorted(tuple(x) for x in ingest.rerun_ingest_after_failed_sink(spark, small_folder, failing).collect())
+        for failing in ("order_table", "csv_export")
+    ]
+    assert found[0] == found[1] == sorted(set(found[0]))
+    outcomes = {x.message_id: x.outcome for x in messages.order_outcomes(spark, small_folder).collect()}
+    sinks = {(sink, message) for sink, message in found[0] if sink != "csv"}
+    assert sinks == {("table" if o == "stored" else "dead_letters", m) for m, o in outcomes.items()}
