@@ -35,24 +35,28 @@ SHARD_PIECES = 1_000_000
 _KEPT_WORDS = 600_000
 
 
-#: How the tokenizer file cuts lower-case ASCII words into the pieces that it encodes one by one.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
+#: How the tokenizer file cuts lower-case words of plain characters into the pieces that it encodes one by one.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+"
+#: Printable ASCII and the Latin letters from À to ÿ, which the file only lower-cases.
+PLAIN = r"[!-~À-ÖØ-öø-ÿ]*"
 
 
 class WordTokenizer:
     """Ids of whole texts by a lower-case word tokenizer file, the same as the file's own.
 
     Words between spaces and newlines are encoded apart from each other, so the
-    ids of a word are worked out once and kept while the table has room. Printable
-    ASCII words go straight to the file's vocabulary, all others through the whole tokenizer.
+    ids of a word are worked out once and kept while the table has room. Words of plain
+    characters go straight to the file's vocabulary, all others through the whole tokenizer.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = re.compile(PIECES).findall
+        self.is_plain = re.compile(PLAIN).fullmatch
+        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.model = self.tokenizer.model
         self._forget()
 
@@ -62,10 +66,13 @@ class WordTokenizer:
         self.starts = np.zeros(_KEPT_WORDS + 1, np.int64)
 
     def _word_ids(self, word: str) -> list[int]:
-        if not (word.isascii() and word.isprintable()) or any(x in word for x in self.special):
+        if not self.is_plain(word) or any(x in word for x in self.special):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         word = word.lower()
-        return [token.id for x in ([word] if word.isalpha() else self.pieces(word)) for token in self.model.tokenize(x)]
+        found = [word] if word.isalpha() else self.pieces(word)
+        if not word.isascii():
+            found = [self.byte_level.pre_tokenize_str(x)[0][0] for x in found]
+        return [token.id for x in found for token in self.model.tokenize(x)]
 
     def _learn(self, words: list[str]) -> None:
         found, first = [self._word_ids(w) for w in words], len(self.numbers)
