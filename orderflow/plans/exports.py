@@ -19,10 +19,10 @@ def parse_csv_exports(spark: SparkSession, folder: str, quarantine: str | None =
     """
     parsed = parse_export_lines(read_table(spark, folder, "export_lines"))
     if quarantine:
-        parsed.filter(F.col("status") == "malformed").select("file_path", "line_no", "text").write.mode(
+        parsed.filter(F.col("status") == "malformed").select("file_path", "line_no", "lines", "text").write.mode(
             "append"
         ).parquet(quarantine)
-    return parsed.drop("text")
+    return parsed.drop("text", "lines")
 
 
 def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:

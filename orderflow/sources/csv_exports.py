@@ -1,26 +1,35 @@
 """Reading exported CSV files back from their lines.
 
-Lines of a file are taken in line order. A double quote toggles "inside a
-quoted field" (an escaped quote ``""`` toggles twice), so a line starts a new
-record exactly when the quotes of all earlier lines of its file are balanced;
-a running sum over the file's lines finds those starts without a per-file
-loop. Lines of one record are joined with a line feed and the record is
-split into fields by an RFC 4180 regular expression; a record that does not
-have exactly five well-formed fields, or whose cost is not a 32-bit integer,
-is malformed.
+Whether a line starts a record depends on all lines before it in its file: a quoted
+field may go on over line ends. But a line can only do one of four things to that
+state, as it ends inside or outside a quoted field for either state it may start in. So each
+line is a table of two entries, such tables can be put together in any grouping, and
+a file is read in blocks of lines side by side: first every block's own table, then the
+state in which each block starts, from the few rows of block tables.
+
+A quote opens a field only as its first character, so a stray one inside a field spoils
+no line but its own. Lines of one record are joined with a line feed and split into
+fields by an RFC 4180 regular expression; a record that does not have exactly five
+well-formed fields, or whose cost is not a 32-bit integer, is malformed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.schema import CSV_FIELDS, CSV_HEADER
 
-# Possessive runs keep the regex engine's recursion proportional to escaped quotes, not to field length.
-FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
+# Possessive runs neither backtrack nor recurse, however long a field is.
+QUOTED = r'(?:[^"]++|"")*+'
+FIELD = rf'("{QUOTED}"|[^,"]*+)'
 RECORD = r"\A" + ",".join([FIELD] * 5) + r"\z"
+CLOSED_FIELDS = rf'(?:(?:"{QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+'
+OPENS = rf'{CLOSED_FIELDS}"{QUOTED}\z'
+ENDS_OPEN_FROM_OUTSIDE = rf"\A{OPENS}"
+ENDS_OPEN_FROM_INSIDE = rf'\A{QUOTED}(?:\z|"[^,]*+,{OPENS})'
 INT_TEXT = r"\A-?[0-9]+\z"
+BLOCK_LINES = 100_000
 
 
 def _unquote(field: Column) -> Column:
@@ -28,34 +37,83 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """One row per header, blank line or record of each file, at its first line number."""
-    clean = lines.dropDuplicates(["file_path", "line_no"]).withColumn(
-        "line", F.regexp_replace(F.col("line"), r"\r\z", "")
+def is_cost(text: Column) -> Column:
+    """Whether a text is an ASCII integer of 32 bits."""
+    return text.rlike(INT_TEXT) & text.try_cast("int").isNotNull()
+
+
+def _with_states(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add the state after each row (1: inside a quoted field), ``_out`` if its group starts outside one and ``_in`` if inside.
+
+    Rows have the same two columns for themselves alone. The last row with one outcome for
+    both decides, and every row since then that turns the state round changes it.
+    """
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    turns = F.sum(F.when((F.col("_out") == 1) & (F.col("_in") == 0), 1).otherwise(0)).over(upto)
+    fixed = F.when(F.col("_out") == F.col("_in"), (F.col("_out") + F.col("_turns")) % 2)
+    rows = rows.withColumn("_turns", turns).withColumn("_fixed", F.last(fixed, ignorenulls=True).over(upto))
+    return rows.withColumns(
+        {name: ((F.coalesce("_fixed", F.lit(start)) + F.col("_turns")) % 2).cast("int") for name, start in (("_out", 0), ("_in", 1))}
+    ).drop("_turns", "_fixed")
+
+
+def with_record_starts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Each line once, with the number of the line its record starts at (``_record``) and whether that record never ends (``_unclosed``)."""
+    block = ["file_path", "_block"]
+    by_line = Window.partitionBy(*block).orderBy("line_no")
+    rows = (
+        lines.select("file_path", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
+        .withColumn("_block", F.floor((F.col("line_no") - 1) / block_lines))
+        .repartition(*block)
+        .dropDuplicates([*block, "line_no"])
+        .withColumn("_out", F.col("line").rlike(ENDS_OPEN_FROM_OUTSIDE).cast("int"))
+        .withColumn("_in", F.col("line").rlike(ENDS_OPEN_FROM_INSIDE).cast("int"))
     )
-    quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
-    before = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    marked = (
-        clean.withColumn("_q", quotes)
-        .withColumn("_open_before", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2 == 1)
-        .withColumn("_open_after", F.sum("_q").over(upto) % 2 == 1)
-        .withColumn("_start", F.when(~F.col("_open_before"), F.col("line_no")))
-        .withColumn("_record", F.max("_start").over(upto))
+    rows = _with_states(rows, block, "line_no")
+    upto = by_line.rowsBetween(Window.unboundedPreceding, 0)
+    for name, start in (("_out", 0), ("_in", 1)):
+        rows = rows.withColumn(f"_before{name}", F.lag(name, 1, start).over(by_line))
+        rows = rows.withColumn(f"_start{name}", F.max(F.when(F.col(f"_before{name}") == 0, F.col("line_no"))).over(upto))
+
+    blocks = rows.groupBy(*block).agg(
+        *[F.max_by(c, "line_no").alias(c) for c in ("_out", "_in")], *[F.max(c).alias(c) for c in ("_start_out", "_start_in")]
     )
-    grouped = marked.groupBy("file_path", "_record").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
-        F.max_by("_open_after", "line_no").alias("_unclosed"),
-        F.count(F.lit(1)).alias("_n"),
+    by_block = Window.partitionBy("file_path").orderBy("_block")
+    whole_file = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_start = F.when(F.col("_entry") == 0, F.col("_start_out")).otherwise(F.col("_start_in"))
+    blocks = (
+        _with_states(blocks, ["file_path"], "_block")
+        .withColumn("_entry", F.lag("_out", 1, 0).over(by_block))
+        .withColumn("_last", last_start)
+        .select(
+            *block,
+            "_entry",
+            F.max("_last").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_running"),
+            F.when(F.last("_out").over(whole_file) == 1, F.max("_last").over(whole_file)).alias("_never_closed"),
+        )
     )
-    text = F.array_join(F.transform(F.col("_lines"), lambda x: x["line"]), "\n")
-    parsed = grouped.select(
-        "file_path", F.col("_record").cast("int").alias("line_no"), text.alias("_text"), "_unclosed", "_n"
+    record = F.coalesce(last_start, F.col("_running"))
+    return rows.join(blocks, block).select(
+        "file_path", "line_no", "line", record.alias("_record"), F.coalesce(record == F.col("_never_closed"), F.lit(False)).alias("_unclosed")
     )
+
+
+def parse_export_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """One row per header, blank line or record of each file, at its first line number.
+
+    ``lines`` counts a record's lines and ``text`` joins them. Of a record whose quote is never
+    closed, which may take up the rest of a large file, ``text`` is the first line only.
+    """
+    first = F.col("line_no") == F.col("_record")
+    parsed = with_record_starts(lines, block_lines).groupBy("file_path", F.col("_record").alias("line_no")).agg(
+        F.array_sort(F.collect_list(F.when(first | ~F.col("_unclosed"), F.struct("line_no", "line")))).alias("_lines"),
+        F.max("_unclosed").alias("_unclosed"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    parsed = parsed.withColumn("_text", F.array_join(F.transform("_lines", lambda x: x["line"]), "\n"))
     fields = [_unquote(F.regexp_extract(F.col("_text"), RECORD, i + 1)) for i in range(5)]
     by_name = dict(zip(CSV_FIELDS, fields))
-    cost_ok = by_name["cost"].rlike(INT_TEXT) & by_name["cost"].try_cast("int").isNotNull()
-    is_record = ~F.col("_unclosed") & F.col("_text").rlike(RECORD) & cost_ok
+    is_record = ~F.col("_unclosed") & F.col("_text").rlike(RECORD) & is_cost(by_name["cost"])
     status = (
         F.when((F.col("_n") == 1) & (F.col("_text") == CSV_HEADER), F.lit("header"))
         .when((F.col("_n") == 1) & (F.col("_text") == ""), F.lit("blank"))
@@ -74,7 +132,28 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         F.when(rec, by_name["email"]).alias("email"),
         F.when(rec, by_name["mobile_number"]).alias("mobile_number"),
         F.col("_text").alias("text"),
+        F.col("_n").alias("lines"),
+    )
+
+
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all CSV files below ``folder``: file_path, line_no from 1, and line.
+
+    Large files are read in splits. The lines before a split are counted, so that no file
+    has to pass through one task.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folder)
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    splits = splits.select("file_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int")
+    return rows.join(splits, ["file_path", "_split"]).select("file_path", line_no.alias("line_no"), "line")
 
 
 def path_segment(path: Column, name: str, pattern: str) -> Column:

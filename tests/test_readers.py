@@ -1,6 +1,8 @@
 """Reading exported CSV lines and published dead letters back, on made-up rows."""
 
+import csv
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -40,6 +42,31 @@ def test_parse_export_lines(spark):
     assert got[("f2", 2)]["cost"] == -5
 
 
+def test_record_starts_match_a_sequential_reader(spark):
+    # made-up lines of few characters, so that quotes open, close and stand astray in every way
+    rng = random.Random(5)
+    files = {f"f{i:03d}": ["".join(rng.choices('",a', [3, 2, 2], k=rng.randrange(7))) for _ in range(rng.randrange(1, 25))] for i in range(300)}
+    expected = set()
+    for name, lines in files.items():
+        reader, start = csv.reader(line + "\n" for line in lines), 1
+        for _ in reader:
+            expected.add((name, start, reader.line_num - start + 1))
+            start = reader.line_num + 1
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows + rows[:50], "file_path string, line_no int, line string")
+    for block_lines in (1, 4, 1000):
+        got = {(r["file_path"], r["line_no"], r["lines"]) for r in parse_export_lines(df, block_lines).collect()}
+        assert got == expected, block_lines
+
+
+def test_a_stray_quote_spoils_one_line(spark):
+    # made-up lines, the second with an inch mark inside a field
+    lines = ["1,a,1,x@a,5", '2,a 5" pipe,1,x@a,5', "3,a,1,x@a,5", "4,a,1,x@a,5"]
+    df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file_path string, line_no int, line string")
+    got = {r["line_no"]: r["status"] for r in parse_export_lines(df).collect()}
+    assert got == {1: "record", 2: "malformed", 3: "record", 4: "record"}
+
+
 def test_parse_failure_documents(spark):
     # made-up dead-letter bodies for the test
     bodies = [
