@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schema import TABLE_COLUMNS
-from orderflow.sources.csv_exports import parse_export_lines, path_segment
+from orderflow.sources.csv_exports import file_shard, file_window, parse_export_lines
 from orderflow.sources.messages import read_table
 
 
@@ -38,20 +38,14 @@ def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(status == "blank").cast("long").alias("blanks"),
     )
     path = F.col("file_path")
-    window_text = path_segment(path, "window", r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}Z")
-    window_start = F.when(
-        window_text != "", F.to_timestamp(F.concat(F.regexp_replace(window_text, "Z$", ""), F.lit(":00+00:00")), "yyyy-MM-dd'T'HH:mm:ssXXX")
-    )
-    shard = path_segment(path, "shard", r"[0-9]+")
-    pane = path_segment(path, "pane", r"[0-9]+")
     return per_file.join(counts, "file_path", "left").select(
         "file_path",
         "lines",
         F.coalesce("has_header", F.lit(False)).alias("has_header"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("records", "malformed", "blanks")],
-        window_start.alias("window_start"),
-        F.when(shard != "", shard.try_cast("int")).alias("shard"),
-        F.when(pane != "", pane.try_cast("int")).alias("pane"),
+        file_window(path).alias("window_start"),
+        file_shard(path).alias("shard"),
+        file_shard(path, "pane").alias("pane"),
     )
 
 

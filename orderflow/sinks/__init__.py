@@ -104,16 +104,16 @@ def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> No
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    labelled = rows.select(
-        window_label(F.col("window_start")).alias("window"),
-        "shard",
-        "pane",
-        *[F.col(c).alias(label) for c, label in zip(CSV_FIELDS, CSV_HEADER_LABELS)],
-    )
+    labelled = rows.withColumn("window", window_label(F.col("window_start")))
+    write_csv(labelled.repartition(tasks, "window", "shard", "pane"), folder, ["window", "shard", "pane"], mode)
+
+
+def write_csv(rows: DataFrame, folder: str, by: list[str], mode: str = "errorifexists") -> None:
+    """CSV files of the five order fields in folders by the columns ``by``, with a header; fields are quoted when needed."""
     (
-        labelled.repartition(tasks, "window", "shard", "pane")
+        rows.select(*by, *[F.col(c).alias(label) for c, label in zip(CSV_FIELDS, CSV_HEADER_LABELS)])
         .write.mode(mode)
-        .partitionBy("window", "shard", "pane")
+        .partitionBy(*by)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

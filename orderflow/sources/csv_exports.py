@@ -160,3 +160,15 @@ def path_segment(path: Column, name: str, pattern: str) -> Column:
     """Value of a ``name=value`` folder segment of a path (percent-escaped colons allowed)."""
     unescaped = F.regexp_replace(path, "%3A", ":")
     return F.regexp_extract(unescaped, rf"(?:^|/){name}=({pattern})(?:/|$)", 1)
+
+
+def file_window(path: Column) -> Column:
+    """Start of the window that a file was exported for, null for older flat names."""
+    text = path_segment(path, "window", r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}Z")
+    return F.when(text != "", F.to_timestamp(F.regexp_replace(text, "Z$", ":00+00:00"), "yyyy-MM-dd'T'HH:mm:ssXXX"))
+
+
+def file_shard(path: Column, name: str = "shard") -> Column:
+    """Number of the shard (or pane) that a file was exported for, null for older flat names."""
+    text = path_segment(path, name, r"[0-9]+")
+    return F.when(text != "", text.try_cast("int"))
