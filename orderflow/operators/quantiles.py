@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.session import small_table
+
 ACCURACY = 10_000
 MARGIN = 8.0
 
@@ -31,11 +33,13 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, probs: dict[str, fl
     lows = [max(0.0, probs[n] - margin) for n in names]
     highs = [min(1.0, probs[n] + margin) for n in names]
     extra = list(extra or [])
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, lows, ACCURACY).alias("_lo"),
-        F.percentile_approx(value, highs, ACCURACY).alias("_hi"),
-        *extra,
+    stats = small_table(
+        df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.percentile_approx(value, lows, ACCURACY).alias("_lo"),
+            F.percentile_approx(value, highs, ACCURACY).alias("_hi"),
+            *extra,
+        )
     )
     extra_names = [c for c in stats.columns if c not in (*keys, "_n", "_lo", "_hi")]
     # exact decimal arithmetic: 0.9 * 10 must give rank 9, not 10
@@ -49,7 +53,7 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, probs: dict[str, fl
         F.col("_b.hi").alias("_hi"),
         F.ceil(F.element_at(wanted, F.col("_i") + 1) * F.col("_n").cast("decimal(20,0)")).cast("long").alias("_k"),
     )
-    picked = _pick(df, keys, value, targets)
+    picked = _pick(df, keys, value, small_table(targets))
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)]
     )

@@ -10,7 +10,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 500_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -59,3 +62,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     root = base.rsplit("/", 1)[0] if "/" in base else base
     return f"{root}/orderflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A summary table computed once, and marked for broadcast if it has at most ``max_rows`` narrow rows.
+
+    A larger one is joined by shuffling, like any other table.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
