@@ -10,8 +10,9 @@ The corpus is read several times:
    its words. Some rare ones are among them, as hashes share bits, but no frequent one is missing.
 3. *Counts.* Candidates form double-array tries of at most ``TRIE_PHRASES`` phrases
    each. A trie is broadcast and all text positions walk through it at the same
-   time, one word further at each level. The states that they reach are counted and
-   the counts of all tasks summed. Further tries cost one more reading each.
+   time, one word further at each level. The states that they reach are counted into one
+   vector per task, and the vectors of all tasks are summed block by block. Further tries
+   cost one more reading each.
 
 Every language is on its own. A phrase does not cross punctuation or line ends.
 Scores compare a phrase with the parts of its weakest cut, see ``score_phrases``.
@@ -45,6 +46,7 @@ RADIX_BITS = 8
 RADIX = 1 << RADIX_BITS
 CLASSES = 1 << 16
 HELD_HASHES = 2_000_000
+COUNT_BLOCK = 512
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _WORD_COLUMNS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
@@ -311,11 +313,13 @@ def count_phrases(source: DataFrame, candidates: DataFrame, trie_phrases: int =
 
 
 def _trie_counts(source: DataFrame, trie: Trie, numbers: np.ndarray) -> DataFrame:
+    """(number, n) of the trie's phrases that occur. Tasks send their counts in blocks, not phrase by phrase."""
     shared = source.sparkSession.sparkContext.broadcast((trie, numbers))
+    blocks = -(-len(numbers) // COUNT_BLOCK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, numbers = shared.value
-        total = np.zeros(len(numbers), np.int64)
+        trie, _ = shared.value
+        total = np.zeros(blocks * COUNT_BLOCK, np.int64)
         held: list[np.ndarray] = []
         for text, _ in _blocks(batches):
             held += trie.walk(text)
@@ -324,10 +328,21 @@ def _trie_counts(source: DataFrame, trie: Trie, numbers: np.ndarray) -> DataFram
                 held.clear()
         if held:
             total += np.bincount(trie.phrase[np.concatenate(held)], minlength=len(total))
+        total = total.reshape(blocks, COUNT_BLOCK)
+        used = np.flatnonzero(total.any(axis=1))
+        counts = pa.array([total[block].tobytes() for block in used.tolist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(used), counts], names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((blocks, COUNT_BLOCK), np.int64)
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[block] += np.frombuffer(counts.as_buffer(), np.int64)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(numbers[used]), pa.array(total[used])], names=["number", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(shared.value[1][used]), pa.array(total.ravel()[used])], names=["number", "n"])
 
-    return source.mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
+    counted = source.mapInArrow(count, "block long, counts binary").repartition("block")
+    return counted.mapInArrow(add, "number long, n long")
 
 
 def score_phrases(counts: DataFrame, min_count: int, absorbed_percent: int) -> DataFrame:
