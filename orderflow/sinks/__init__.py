@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+import os
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schema import CSV_FIELDS, CSV_HEADER_LABELS, FAILURE_ID_ATTRIBUTE, FAILURE_TIME_ATTRIBUTE
+from orderflow.session import local_path
 
 
 def with_retries(action: Callable[[], None], attempts: int = 3, backoff_seconds: float = 1.0) -> None:
@@ -94,6 +100,15 @@ def window_label(ts: Column) -> Column:
     return F.format_string("%sT%02d:%02dZ", day.cast("string"), hour, minute)
 
 
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:
     """CSV files per window, shard and pane, each with the header; fields are quoted when needed.
 
@@ -101,24 +116,60 @@ def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> No
     writes each (window, shard, pane), so each folder gets one file and no
     file is empty. The number of tasks is fixed, as time goes into the number of
     files and few bytes would otherwise be put together into one task.
+
+    On a mounted file system tasks write the files themselves: Spark's writer
+    starts several processes there for each file, to set permissions.
     """
     spark = rows.sparkSession
+    by = ["window", "shard", "pane"]
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    labelled = rows.withColumn("window", window_label(F.col("window_start")))
-    write_csv(labelled.repartition(tasks, "window", "shard", "pane"), folder, ["window", "shard", "pane"], mode)
-
-
-def write_csv(rows: DataFrame, folder: str, by: list[str], mode: str = "errorifexists") -> None:
-    """CSV files of the five order fields in folders by the columns ``by``, with a header; fields are quoted when needed."""
+    labelled = rows.withColumn("window", window_label(F.col("window_start"))).repartition(tasks, *by)
+    mounted = local_path(spark, folder)
+    if mounted is None:
+        write_csv(labelled, folder, by, mode)
+        return
+    none = spark.createDataFrame([], labelled.schema)
+    write_csv(none, folder, by, mode, complete=False)
+    lines = labelled.select(*by, F.to_csv(F.struct(*CSV_FIELDS), CSV_OPTIONS).alias("line")).sortWithinPartitions(*by)
+    write = _folder_writer(mounted, by, f"part-{uuid.uuid4()}.csv")
+    lines.mapInArrow(write, "files long").write.format("noop").mode("overwrite").save()
+    write_csv(none, folder, by, "append")
+
+
+def _folder_writer(root: str, by: list[str], name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes sorted lines into one file per folder; a file gets its name once it is whole, also if a task runs twice."""
+    header = ",".join(CSV_HEADER_LABELS) + "\n"
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = 0
+        for values, group in itertools.groupby(lines(batches), key=lambda row: row[:-1]):
+            folder = os.path.join(root, *(f"{k}={quote(str(v), safe='')}" for k, v in zip(by, values, strict=True)))
+            os.makedirs(folder, exist_ok=True)
+            unfinished = os.path.join(folder, f".{uuid.uuid4()}")
+            with open(unfinished, "w", encoding="utf-8", newline="") as file:
+                file.write(header)
+                file.writelines(f"{row[-1]}\n" for row in group)
+            os.replace(unfinished, os.path.join(folder, name))
+            files += 1
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    return write
+
+
+def write_csv(rows: DataFrame, folder: str, by: list[str], mode: str = "errorifexists", complete: bool = True) -> None:
+    """CSV files of the five order fields in folders by the columns ``by``, with a header; fields are quoted when needed.
+
+    Unless ``complete``, the folder is not yet marked as complete.
+    """
     (
         rows.select(*by, *[F.col(c).alias(label) for c, label in zip(CSV_FIELDS, CSV_HEADER_LABELS)])
         .write.mode(mode)
         .partitionBy(*by)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(header=True, **CSV_OPTIONS)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
         .csv(folder)
     )

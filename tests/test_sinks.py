@@ -53,3 +53,19 @@ def test_windowed_csv_files(spark):
     assert contents[key] == CSV_HEADER + "\n3,\"3 \"\"Old\"\" Mill\",-1,,5550000003\n"
     key = [k for k in contents if "shard=3" in k][0]
     assert contents[key] == CSV_HEADER + '\n4,"line\nbreak",0,d@x, 555\n'
+
+
+def test_each_pane_folder_holds_one_file_and_is_replaced_by_a_rerun(spark):
+    # made-up exported rows for the test
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(minutes=n // 6), n % 3, n % 2, str(n), None, n, "a@x", "555") for n in range(300)]
+    df = spark.createDataFrame(rows, "window_start timestamp, shard int, pane int, model_number string, "
+                                     "shipping_address string, cost int, email string, mobile_number string")
+    out = f"{tempfile.mkdtemp(prefix='run-')}/orders"
+    write_windowed_csv(df, out)
+    assert os.path.exists(f"{out}/_SUCCESS")
+    assert [len(os.listdir(d)) for d in glob.glob(f"{out}/window=*/shard=*/pane=*")] == [1] * 300
+    write_windowed_csv(df.filter("cost < 30"), out, mode="overwrite")
+    found = spark.read.option("header", True).csv(out)
+    assert {(r["Cost"], r["Shipping Address"], r["shard"]) for r in found.collect()} == {(str(n), None, n % 3) for n in range(30)}
+    assert len(glob.glob(f"{out}/window=*/shard=*/pane=*")) == 30
