@@ -18,6 +18,7 @@ result. Only the append to the SQL table is at-least-once, like an INSERT.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -33,7 +34,7 @@ from orderflow.operators.orders import decode_orders, route_orders, to_table_row
 from orderflow.plans.dead_letters import failure_documents
 from orderflow.plans.pipeline import add_window_and_shard
 from orderflow.schema import FAILED_COUNTER, ID_ATTRIBUTE, ORDER_FIELDS, QUARANTINED, REJECTED, STORED, UNDECODABLE, VALIDATION_FAILED_COUNTER
-from orderflow.session import is_folder, new_run_dir, path_exists
+from orderflow.session import folder_names, is_folder, new_run_dir, path_exists
 from orderflow.sinks import OrderTable, dead_letter_documents, write_windowed_csv
 from orderflow.sources.messages import read_envelope_stream, read_table, stage_deliveries, table_path
 from orderflow.streaming.state import keep_new_deliveries, panes_after
@@ -150,10 +151,14 @@ def landed_stream(spark: SparkSession, paths: StreamPaths, max_files_per_trigger
 
 @dataclass
 class Export:
-    """A running export query and how many rows its batches have written, logged late and left open."""
+    """A running export query and how many rows its batches have written, logged late and left open.
+
+    ``last_batch`` is the latest one that has written or logged rows.
+    """
 
     query: object
     counts: dict[str, int] = field(default_factory=dict)
+    last_batch: int | None = None
 
 
 def start_export(
@@ -187,6 +192,8 @@ def start_export(
         for kind in ("row", "late", "open"):
             found = path_exists(spark, f"{part}/kind={kind}")
             sizes[kind] = spark.read.parquet(f"{part}/kind={kind}").count() if found else 0
+        if sizes["row"] or sizes["late"]:
+            export.last_batch = batch_id
         for kind in ("row", "late"):
             export.counts[kind] += sizes[kind]
         export.counts["open"] = sizes["open"]
@@ -223,13 +230,17 @@ def run_export_until_flushed(
     expected = spark.read.parquet(paths.landed).filter(F.col("outcome") != UNDECODABLE).count()
     export = start_export(spark, paths, options, trigger_seconds=1, **start)
     try:
-        wait_until_exported(export, expected, idle_seconds)
+        wait_until_exported(spark, paths, export, expected, idle_seconds)
     finally:
         export.query.stop()
 
 
-def wait_until_exported(export: Export, expected: int, idle_seconds: float = 600.0) -> None:
-    """Wait until the export has written or logged ``expected`` rows and is between two batches."""
+def wait_until_exported(spark: SparkSession, paths: StreamPaths, export: Export, expected: int, idle_seconds: float = 600.0) -> None:
+    """Wait until the export has written or logged ``expected`` rows and the last batch with rows is committed.
+
+    Later batches have no rows and may be stopped midway. There need not be a pause between
+    them: if one takes longer than the trigger's interval, the next starts at once.
+    """
     last, since = -1, time.monotonic()
     while (finished := export.counts["row"] + export.counts["late"]) < expected and export.query.isActive:
         if finished != last:
@@ -239,7 +250,8 @@ def wait_until_exported(export: Export, expected: int, idle_seconds: float = 600
         time.sleep(0.2)
     if export.query.exception():
         raise export.query.exception()
-    while export.query.isActive and export.query.status.get("isTriggerActive"):
+    committed = f"{paths.export_checkpoint}/commits/{export.last_batch}"
+    while export.last_batch is not None and export.query.isActive and not path_exists(spark, committed):
         time.sleep(0.05)
 
 
@@ -248,13 +260,24 @@ def exported_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.export_rows).filter(F.col("kind").isin("row", "late"))
 
 
+def landed_files(spark: SparkSession, paths: StreamPaths, batches: int) -> int:
+    """Number of files that ``batches`` landed batches have on average; large batches have many files."""
+    files = len(spark.read.parquet(paths.landed).inputFiles())
+    landed = sum(name.startswith("batch_id=") for name in folder_names(spark, paths.landed))
+    return math.ceil(files * batches / landed)
+
+
 def ingest_stream(spark: SparkSession, source: str, paths: StreamPaths, options: IngestOptions | None = None,
                   max_files_per_trigger: int | None = None, export: bool = True) -> DataFrame:
-    """Land everything available, then run the export to completion; returns the landed rows."""
+    """Land everything available, then run the export to completion; returns the landed rows.
+
+    With ``max_files_per_trigger`` an export batch takes about as many landed batches as a landed batch took files.
+    """
     query = start_land(spark, source, paths, options, max_files_per_trigger)
     query.awaitTermination()
     if export:
-        run_export_until_flushed(spark, paths, options, max_files_per_trigger=max_files_per_trigger)
+        files = landed_files(spark, paths, max_files_per_trigger) if max_files_per_trigger else None
+        run_export_until_flushed(spark, paths, options, max_files_per_trigger=files)
     return spark.read.parquet(paths.landed)
 
 
@@ -362,8 +385,9 @@ def restart_ingest_after_stop(spark: SparkSession, folder: str, files: int = 6,
     stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, files)
     wait_for_stop(start_land(spark, paths.feed, paths, max_files_per_trigger=1, after_step=stop_after("store", stop_in_batch)))
     start_land(spark, paths.feed, paths, max_files_per_trigger=1).awaitTermination()
-    wait_for_stop(start_export(spark, paths, max_files_per_trigger=2, after_step=stop_after("panes", 1)).query)
-    run_export_until_flushed(spark, paths, max_files_per_trigger=2)
+    two_batches = landed_files(spark, paths, 2)
+    wait_for_stop(start_export(spark, paths, max_files_per_trigger=two_batches, after_step=stop_after("panes", 1)).query)
+    run_export_until_flushed(spark, paths, max_files_per_trigger=two_batches)
     return spark.read.parquet(paths.landed).select("message_id", "delivery_id", "outcome", "window_start", "shard")
 
 
@@ -413,7 +437,7 @@ def backfill_into_running_ingest(spark: SparkSession, folder: str, files: int =
         records_as_deliveries(read_table(spark, folder, "order_records"), last["id"], last["time"]).write.mode("append").parquet(paths.feed)
         land.processAllAvailable()
         landed = spark.read.parquet(paths.landed)
-        wait_until_exported(export, landed.filter(F.col("outcome") != UNDECODABLE).count())
+        wait_until_exported(spark, paths, export, landed.filter(F.col("outcome") != UNDECODABLE).count())
     finally:
         for query in (land, export and export.query):
             if query:

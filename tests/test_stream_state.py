@@ -75,3 +75,34 @@ def test_bad_options_are_refused_before_anything_is_read(spark, tmp_path):
     options = IngestOptions(export=ExportOptions(window_minutes=0), id_attribute="")
     with pytest.raises(ValueError, match="window_minutes, id_attribute"):
         jobs.start_land(spark, f"{tmp_path}/missing", jobs.StreamPaths(str(tmp_path)), options)
+
+
+class BusyQuery:
+    """Stands for a query that starts each batch right after the one before."""
+
+    isActive = True
+
+    def __init__(self):
+        self.looks = 0
+
+    @property
+    def status(self):
+        self.looks += 1
+        assert self.looks < 5, "waits for a pause between batches"
+        return {"isTriggerActive": True}
+
+    def exception(self):
+        return None
+
+
+def test_a_finished_export_ends_without_a_pause_between_batches(spark, tmp_path):
+    paths = jobs.StreamPaths(str(tmp_path))
+    spark.range(1).write.parquet(f"{paths.export_checkpoint}/commits/3")
+    jobs.wait_until_exported(spark, paths, jobs.Export(BusyQuery(), {"row": 4, "late": 1}, last_batch=3), 5)
+
+
+def test_export_batches_follow_landed_batches_of_many_files(spark, tmp_path):
+    paths = jobs.StreamPaths(str(tmp_path))
+    for batch, files in enumerate((4, 2, 3)):
+        spark.range(40).repartition(files).write.parquet(f"{paths.landed}/batch_id={batch}")
+    assert [jobs.landed_files(spark, paths, n) for n in (1, 2)] == [3, 6]
