@@ -1,9 +1,9 @@
 """What the streaming ingest remembers between micro-batches, as tables with a part for each batch.
 
-*Kept ids* say which messages were kept and when they arrived. A batch reads the hours
-of arrival that its own deliveries span, widened by the dedup horizon, so what it reads
-does not grow with the age of the job, and a delivery that comes late still meets the
-copies of its time.
+*Kept ids* say which messages were kept and when they arrived. Each batch has one folder,
+which names the hours of arrival that its deliveries span. A batch reads those folders
+whose hours meet its own, widened by the dedup horizon, so what it reads does not grow
+with the age of the job, and a delivery that comes late still meets the copies of its time.
 
 *Open panes* are the rows that wait for more rows of their window and shard. Each batch
 takes over those of the batch before and writes down what is left.
@@ -23,7 +23,7 @@ from orderflow.config import ExportOptions, HOUR_US, SECOND_US
 from orderflow.functions.times import add_micros
 from orderflow.session import folder_names, path_exists
 
-KEPT_SCHEMA = "message_id string, arrival_us long, hour long, batch_id long"
+KEPT_SCHEMA = "message_id string, arrival_us long, hours string, batch_id long"
 DELIVERY = "array<struct<delivery_id:bigint,arrival_us:bigint>>"
 
 
@@ -39,11 +39,15 @@ def keep_new_deliveries(batch: DataFrame, kept_ids: str, batch_id: int, horizon_
     span = ids.agg(F.min("arrival_us"), F.max("arrival_us")).first()
     if span[0] is None:
         return batch
-    hours = range((span[0] - horizon_us) // HOUR_US, (span[1] + horizon_us) // HOUR_US + 1)
-    names = [n for n in folder_names(spark, kept_ids) if n.startswith("hour=") and int(n[5:]) in hours]
-    parts = [f"{kept_ids}/{n}" for n in names]
+    first, last = ((us + horizon) // HOUR_US for us, horizon in zip(span, (-horizon_us, horizon_us)))
+    parts = []
+    for name in (n for n in folder_names(spark, kept_ids) if n.startswith("hours=")):
+        start, end = map(int, name.removeprefix("hours=").split("_"))
+        if start <= last and end >= first:
+            parts.append(f"{kept_ids}/{name}")
     if parts:
         known = spark.read.schema(KEPT_SCHEMA).option("basePath", kept_ids).parquet(*parts).filter(F.col("batch_id") < batch_id)
+        known = known.filter(F.col("arrival_us").between(span[0] - horizon_us, span[1] + horizon_us))
         known = known.select(F.col("message_id").alias("known_id"), F.col("arrival_us").alias("known_us"))
         near = F.abs(F.col("arrival_us") - F.col("known_us")) <= horizon_us
         ids = ids.join(known, (F.col("message_id") == F.col("known_id")) & near, "left_anti")
@@ -54,14 +58,10 @@ def keep_new_deliveries(batch: DataFrame, kept_ids: str, batch_id: int, horizon_
 
     copies = F.array_sort(F.collect_list(F.struct("delivery_id", "arrival_us")))
     kept = ids.groupBy("message_id").agg(F.aggregate(copies, F.array().cast(DELIVERY), add).alias("kept"))
-    noted = kept.select("message_id", F.inline("kept")).withColumns(
-        {"hour": F.floor(F.col("arrival_us") / HOUR_US), "batch_id": F.lit(batch_id)}
-    )
-    noted.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(kept_ids)
-    if not any(path_exists(spark, f"{kept_ids}/{n}/batch_id={batch_id}") for n in folder_names(spark, kept_ids)):
-        return batch.limit(0)
-    new = spark.read.schema("delivery_id long").parquet(f"{kept_ids}/hour=*/batch_id={batch_id}")
-    return batch.join(new.select("delivery_id"), "delivery_id", "left_semi")
+    noted = f"{kept_ids}/hours={span[0] // HOUR_US}_{span[1] // HOUR_US}/batch_id={batch_id}"
+    kept.select("message_id", F.inline("kept")).write.mode("overwrite").parquet(noted)
+    new = spark.read.schema("delivery_id long").parquet(noted)
+    return batch.join(new, "delivery_id", "left_semi")
 
 
 def panes_after(rows: DataFrame, folder: str, batch_id: int, export: ExportOptions, now: float | None = None) -> DataFrame:

@@ -39,6 +39,14 @@ def test_deliveries_out_of_order_are_kept_unless_a_copy_arrived_near_them(spark,
     assert keep_new_deliveries(frame.limit(0), f"{tmp_path}/kept", 9, 1).count() == 0
 
 
+def test_a_batch_notes_its_ids_in_one_folder_however_many_hours_it_spans(spark, tmp_path):
+    frame = spark.createDataFrame([(i, f"m{i}", at(90 * i)) for i in range(50)], "delivery_id long, message_id string, arrival_time timestamp")
+    assert keep_new_deliveries(frame, f"{tmp_path}/kept", 0, HORIZON_MINUTES * 60_000_000).count() == 50
+    assert len(list(tmp_path.glob("kept/*/*"))) == 1
+    repeated = frame.withColumn("delivery_id", frame.delivery_id + 50)
+    assert keep_new_deliveries(repeated, f"{tmp_path}/kept", 1, HORIZON_MINUTES * 60_000_000).count() == 0
+
+
 def test_each_row_is_in_one_pane(spark, tmp_path):
     options = ExportOptions(count_trigger=3, delay_seconds=10)
     schema = "message_id string, event_time timestamp, window_start timestamp, shard int, line string"
