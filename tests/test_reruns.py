@@ -52,6 +52,16 @@ def test_rerun_completes_a_failed_sink_and_adds_nothing_else(spark, small_folder
         assert decodable * 0.9 < lines.count() <= decodable
 
 
+def test_landing_does_not_write_a_file_for_each_task_and_date(spark, tmp_path):
+    start = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(f"m{i}", start + dt.timedelta(days=i % 5)) for i in range(400)], "message_id string, event_time timestamp")
+    present = dict(x.split(" ", 1) for x in ingest.LANDED_SCHEMA.split(", ") if not x.startswith(("event_date", "landed_run")))
+    missing = {c: F.lit(None).cast(kind) for c, kind in present.items() if c not in rows.columns}
+    landed = ingest.land(spark, rows.repartition(8).withColumns(missing), f"{tmp_path}/landed")
+    assert landed.count() == 400
+    assert len(landed.inputFiles()) == 5
+
+
 def test_an_hour_that_is_still_filling_is_left_to_the_next_run(spark, small_folder):
     state = new_run_dir(spark, "mid-hour")
     for until in ("2026-03-15T12:30:00Z", None):
