@@ -62,6 +62,19 @@ def test_landing_does_not_write_a_file_for_each_task_and_date(spark, tmp_path):
     assert len(landed.inputFiles()) == 5
 
 
+def test_landed_messages_are_not_decoded_again(spark, small_folder, tmp_path, monkeypatch):
+    decoded, route = [], ingest.route_envelopes
+
+    def count(envelopes, *options):
+        decoded.append(envelopes.filter("payload is not null").count())
+        return route(envelopes, *options)
+
+    monkeypatch.setattr(ingest, "route_envelopes", count)
+    found = [ingest.land_order_messages(spark, small_folder, f"{tmp_path}/landed").count() for _ in range(2)]
+    assert found[0] == found[1] > 0
+    assert decoded[0] > 0 == decoded[1]
+
+
 def test_an_hour_that_is_still_filling_is_left_to_the_next_run(spark, small_folder):
     state = new_run_dir(spark, "mid-hour")
     for until in ("2026-03-15T12:30:00Z", None):
