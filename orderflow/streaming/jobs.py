@@ -271,12 +271,12 @@ def ingest_stream(spark: SparkSession, source: str, paths: StreamPaths, options:
                   max_files_per_trigger: int | None = None, export: bool = True) -> DataFrame:
     """Land everything available, then run the export to completion; returns the landed rows.
 
-    With ``max_files_per_trigger`` an export batch takes about as many landed batches as a landed batch took files.
+    With ``max_files_per_trigger`` an export batch takes about one landed batch.
     """
     query = start_land(spark, source, paths, options, max_files_per_trigger)
     query.awaitTermination()
     if export:
-        files = landed_files(spark, paths, max_files_per_trigger) if max_files_per_trigger else None
+        files = landed_files(spark, paths, 1) if max_files_per_trigger else None
         run_export_until_flushed(spark, paths, options, max_files_per_trigger=files)
     return spark.read.parquet(paths.landed)
 
@@ -382,24 +382,24 @@ def wait_for_stop(query) -> None:
 def restart_ingest_after_stop(spark: SparkSession, folder: str, files: int = 6, stop_in_batch: int = 2) -> DataFrame:
     """Stop the land and export queries mid-write, restart each from its checkpoint and finish; returns landed rows."""
     paths = StreamPaths(new_run_dir(spark, "stream-restart"))
-    stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, files)
-    wait_for_stop(start_land(spark, paths.feed, paths, max_files_per_trigger=1, after_step=stop_after("store", stop_in_batch)))
-    start_land(spark, paths.feed, paths, max_files_per_trigger=1).awaitTermination()
+    step = stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, files)
+    wait_for_stop(start_land(spark, paths.feed, paths, max_files_per_trigger=step, after_step=stop_after("store", stop_in_batch)))
+    start_land(spark, paths.feed, paths, max_files_per_trigger=step).awaitTermination()
     two_batches = landed_files(spark, paths, 2)
     wait_for_stop(start_export(spark, paths, max_files_per_trigger=two_batches, after_step=stop_after("panes", 1)).query)
     run_export_until_flushed(spark, paths, max_files_per_trigger=two_batches)
     return spark.read.parquet(paths.landed).select("message_id", "delivery_id", "outcome", "window_start", "shard")
 
 
-def _export_rows(spark: SparkSession, folder: str, name: str, files: int = 8) -> DataFrame:
-    """Run land and export on the table replayed in delivery order, one file per micro-batch.
+def _export_rows(spark: SparkSession, folder: str, name: str, steps: int = 8) -> DataFrame:
+    """Run land and export on the table replayed in delivery order, in ``steps`` micro-batches.
 
     Batches then follow arrival time as on a queue, so the event-time
     watermark advances between batches and late rows show up.
     """
     paths = StreamPaths(new_run_dir(spark, name))
-    stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, files)
-    ingest_stream(spark, paths.feed, paths, max_files_per_trigger=1)
+    step = stage_deliveries(spark.read.parquet(table_path(folder, "order_messages")), paths.feed, steps)
+    ingest_stream(spark, paths.feed, paths, max_files_per_trigger=step)
     return exported_rows(spark, paths)
 
 

@@ -6,6 +6,8 @@ import random
 import pytest
 
 from orderflow.config import ExportOptions, IngestOptions
+from orderflow.schema import ID_ATTRIBUTE
+from orderflow.sources import messages
 from orderflow.streaming import jobs
 from orderflow.streaming.state import keep_new_deliveries, panes_after
 
@@ -114,3 +116,20 @@ def test_export_batches_follow_landed_batches_of_many_files(spark, tmp_path):
     for batch, files in enumerate((4, 2, 3)):
         spark.range(40).repartition(files).write.parquet(f"{paths.landed}/batch_id={batch}")
     assert [jobs.landed_files(spark, paths, n) for n in (1, 2)] == [3, 6]
+
+
+def made_up_deliveries(spark, count):
+    """Deliveries made up for the tests, in shuffled order; their payloads are empty orders."""
+    ids = random.Random(5).sample(range(count), count)
+    rows = [(i, f"p{i}", "key", [(ID_ATTRIBUTE, f"m{i}")], bytearray(), at(i / 60), at(i / 60)) for i in ids]
+    schema = "delivery_id long, publish_id string, message_key string, attributes array<struct<key string, value string>>, payload binary, event_time timestamp, arrival_time timestamp"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_large_steps_are_staged_as_several_files_in_delivery_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(messages, "FILE_ROWS", 100)
+    assert messages.stage_deliveries(made_up_deliveries(spark, 800), f"{tmp_path}/feed", 2) == 4
+    files = sorted(tmp_path.glob("feed/part-*"), key=lambda f: f.stat().st_mtime_ns)
+    found = [[r.delivery_id for r in spark.read.parquet(str(f)).collect()] for f in files]
+    assert len(found) == 8 and max(map(len, found)) < 200
+    assert sum(found, []) == list(range(800))
