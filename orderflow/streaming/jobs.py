@@ -34,7 +34,7 @@ from orderflow.operators.orders import decode_orders, route_orders, to_table_row
 from orderflow.plans.dead_letters import failure_documents
 from orderflow.plans.pipeline import add_window_and_shard
 from orderflow.schema import FAILED_COUNTER, ID_ATTRIBUTE, ORDER_FIELDS, QUARANTINED, REJECTED, STORED, UNDECODABLE, VALIDATION_FAILED_COUNTER
-from orderflow.session import folder_names, is_folder, new_run_dir, path_exists
+from orderflow.session import folder_names, is_folder, new_run_dir, path_exists, task_count
 from orderflow.sinks import OrderTable, dead_letter_documents, write_windowed_csv
 from orderflow.sources.messages import read_envelope_stream, read_table, stage_deliveries, table_path
 from orderflow.streaming.state import keep_new_deliveries, panes_after
@@ -81,8 +81,8 @@ def publish_counters(spark: SparkSession, folder: str, batch_id: int, new: dict[
     before = f"{folder}/batch_id={batch_id - 1}"
     total = {r["counter"]: r["value"] for r in spark.read.parquet(before).collect()} if path_exists(spark, before) else {}
     total = {name: total.get(name, 0) + new.get(name, 0) for name in (VALIDATION_FAILED_COUNTER, FAILED_COUNTER)}
-    rows = spark.createDataFrame(list(total.items()), "counter string, value long")
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    values = F.array(*(F.struct(F.lit(name).alias("counter"), F.lit(value).cast("long").alias("value")) for name, value in total.items()))
+    spark.range(1).select(F.inline(values)).coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
     log.info("after batch %d: %s", batch_id, total)
     return total
 
@@ -110,7 +110,9 @@ def start_land(
         landed_path = f"{paths.landed}/batch_id={batch_id}"
         if not path_exists(spark, f"{landed_path}/_SUCCESS"):
             kept = keep_new_deliveries(batch, paths.kept_ids, batch_id, int(options.dedup_horizon_minutes * MINUTE_US))
-            routed = route_orders(decode_orders(kept.filter(F.col("payload").isNotNull())))
+            # A batch often comes as one file, which one task would decode alone.
+            spread = kept.filter(F.col("payload").isNotNull()).repartition(task_count(spark, batch.count()), "delivery_id")
+            routed = route_orders(decode_orders(spread))
             landed = add_window_and_shard(routed, options.export).select(*LANDED_STREAM_COLUMNS)
             landed.write.mode("overwrite").parquet(landed_path)
         done("land", batch_id)

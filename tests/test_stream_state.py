@@ -133,3 +133,13 @@ def test_large_steps_are_staged_as_several_files_in_delivery_order(spark, tmp_pa
     found = [[r.delivery_id for r in spark.read.parquet(str(f)).collect()] for f in files]
     assert len(found) == 8 and max(map(len, found)) < 200
     assert sum(found, []) == list(range(800))
+
+
+def test_a_batch_of_one_file_is_decoded_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "task_count", lambda spark, rows: 3 if rows == 90 else 1)
+    made_up_deliveries(spark, 90).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    paths = jobs.StreamPaths(str(tmp_path))
+    jobs.start_land(spark, paths.feed, paths).awaitTermination()
+    landed = spark.read.parquet(paths.landed)
+    assert landed.count() == 90
+    assert len(landed.inputFiles()) == 3
