@@ -110,20 +110,21 @@ CSV_OPTIONS = {
 }
 
 
-def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:
+def write_windowed_csv(rows: DataFrame, folder: str, mode: str = "append", tasks: int | None = None) -> None:
     """CSV files per window, shard and pane, each with the header; fields are quoted when needed.
 
     Rows need window_start, shard, pane and the five order fields. One task
     writes each (window, shard, pane), so each folder gets one file and no
     file is empty. The number of tasks is fixed, as time goes into the number of
-    files and few bytes would otherwise be put together into one task.
+    files and few bytes would otherwise be put together into one task. Callers that
+    know their rows to be few give a smaller number, as each task takes time to start.
 
     On a mounted file system tasks write the files themselves: Spark's writer
     starts several processes there for each file, to set permissions.
     """
     spark = rows.sparkSession
     by = ["window", "shard", "pane"]
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     labelled = rows.withColumn("window", window_label(F.col("window_start"))).repartition(tasks, *by)
     mounted = local_path(spark, folder)
     if mounted is None:

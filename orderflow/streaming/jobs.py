@@ -188,12 +188,11 @@ def start_export(
         new = batch.filter(F.col("message_id").isNotNull()).withColumn("line", csv_line())
         panes_after(new, paths.export_rows, batch_id, options.export).write.mode("overwrite").partitionBy("kind").parquet(part)
         done("panes", batch_id)
-        sizes = {}
-        if path_exists(spark, f"{part}/kind=row"):
-            write_windowed_csv(spark.read.parquet(f"{part}/kind=row"), f"{paths.csv}/batch_id={batch_id}", mode="overwrite")
-        for kind in ("row", "late", "open"):
-            found = path_exists(spark, f"{part}/kind={kind}")
-            sizes[kind] = spark.read.parquet(f"{part}/kind={kind}").count() if found else 0
+        kinds = spark.read.schema("kind string").parquet(part).groupBy("kind").count().collect()
+        sizes = {"row": 0, "late": 0, "open": 0} | {r["kind"]: r["count"] for r in kinds}
+        if sizes["row"]:
+            lines = spark.read.parquet(f"{part}/kind=row")
+            write_windowed_csv(lines, f"{paths.csv}/batch_id={batch_id}", "overwrite", task_count(spark, sizes["row"]))
         if sizes["row"] or sizes["late"]:
             export.last_batch = batch_id
         for kind in ("row", "late"):

@@ -143,3 +143,18 @@ def test_a_batch_of_one_file_is_decoded_by_several_tasks(spark, tmp_path, monkey
     landed = spark.read.parquet(paths.landed)
     assert landed.count() == 90
     assert len(landed.inputFiles()) == 3
+
+
+def test_a_small_batch_is_exported_by_few_tasks(spark, tmp_path, monkeypatch):
+    tasks, write = [], jobs.write_windowed_csv
+
+    def note(rows, folder, mode, count):
+        tasks.append(count)
+        write(rows, folder, mode, count)
+
+    monkeypatch.setattr(jobs, "write_windowed_csv", note)
+    made_up_deliveries(spark, 90).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    paths = jobs.StreamPaths(str(tmp_path))
+    jobs.ingest_stream(spark, paths.feed, paths, IngestOptions(export=ExportOptions(count_trigger=1)))
+    assert tasks == [spark.sparkContext.defaultParallelism]
+    assert jobs.exported_rows(spark, paths).count() == 90
