@@ -68,3 +68,12 @@ def test_trie_holds_exactly_its_phrases():
     found = Counter(trie.phrase[np.concatenate(list(trie.walk(text)))].tolist())
     expected = Counter(tuple(hashes[i : i + k].tolist()) for k in range(1, 5) for i in range(5001 - k))
     assert found == {i: expected[x] for i, x in enumerate(sorted(rows)) if expected[x]}
+
+
+def test_the_bitmap_has_room_for_all_frequent_pairs(spark):
+    assert all(1 << phrases.mark_bits(pairs) > 64 * pairs for pairs in (0, 300_000, 5_000_000, 15_000_000))
+    hashes = np.random.default_rng(2).integers(-(1 << 63), 1 << 63, 4000)
+    frequent = spark.createDataFrame([(int(h), 0) for h in hashes[:2000]], "run long, class int")
+    for bits in (26, 28):
+        found = phrases.is_marked(phrases.mark(frequent, bits), hashes.view(np.uint64))
+        assert found[:2000].all() and found[2000:].mean() < 0.01
